@@ -57,6 +57,11 @@ def iso_offset_timestamp(text: str | Column) -> Column:
     return F.when(t.rlike(ISO_WITH_OFFSET), F.try_to_timestamp(t))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def non_blank_lines(text: str | Column) -> Column:
     """The lines of ``text`` (split on line feeds) that hold more than blanks."""
     return F.filter(F.split(col_(text), "\n"), lambda x: F.trim(x) != "")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.columns import iso_offset_timestamp, non_blank_lines
+from stratum.functions.columns import iso_offset_timestamp, non_blank_lines, utc_date
 
 # The seven fields the event stream declares.
 EVENT_FIELDS = ("student_id", "city_id", "yr", "network", "score", "weight", "event_ts")
@@ -52,7 +52,7 @@ def arrival_lag(files: DataFrame, late_after_hours: float = 24.0, name: str = "f
     lags = F.filter(F.transform(non_blank_lines(body), lag), lambda x: x.isNotNull())
     late_us = int(late_after_hours * _MICROS_PER_HOUR)
     per_file = files.select(
-        F.to_date(landed).alias("landing_date"),
+        utc_date(landed).alias("landing_date"),
         F.size(lags).alias("events"),
         F.size(F.filter(lags, lambda x: x > F.lit(late_us))).alias("late_events"),
         F.array_max(lags).alias("max_lag_us"))

@@ -60,19 +60,36 @@ def clean_students(assessments: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
                         ("city_id", "school_id", "network"), cutoff)
 
 
+MERGED_TIES = ("city_id", "school_id", "network", "event_ts")
+
+
+def batch_as_results(assessments: DataFrame) -> DataFrame:
+    """Batch results on the merged schema (``event_ts`` NULL)."""
+    return combine.cast_to(assessments.withColumn("score", to_double("score")), MERGED_SCHEMA)
+
+
+def events_as_results(events: DataFrame) -> DataFrame:
+    """Streamed events on the merged schema (``school_id`` NULL), NaN score
+    and weight as NULL."""
+    return combine.cast_to(events, MERGED_SCHEMA).withColumns(
+        {"score": nan_to_null("score"), "weight": nan_to_null("weight")})
+
+
 def merge_history(assessments: DataFrame, events: DataFrame) -> DataFrame:
     """Batch results and streamed events stacked on one explicit schema:
     batch rows get ``event_ts`` NULL, events get ``school_id`` NULL."""
-    batch = combine.cast_to(assessments.withColumn("score", to_double("score")), MERGED_SCHEMA)
-    stream = combine.cast_to(events, MERGED_SCHEMA)
-    return combine.union_aligned(batch, stream).withColumns(
-        {"score": nan_to_null("score"), "weight": nan_to_null("weight")})
+    return combine.union_aligned(batch_as_results(assessments), events_as_results(events))
+
+
+def best_merged(results: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """One flagged result per student and year over merged-schema rows."""
+    return best_results(results.withColumn("weight", nan_to_null("weight")), MERGED_COLUMNS,
+                        MERGED_TIES, cutoff)
 
 
 def clean_merged(assessments: DataFrame, events: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """One clean result per student and year across batch and streamed rows."""
-    return best_results(merge_history(assessments, events), MERGED_COLUMNS,
-                        ("city_id", "school_id", "network", "event_ts"), cutoff)
+    return best_merged(merge_history(assessments, events), cutoff)
 
 
 # ------------------------------------------------------------- indicators

@@ -32,13 +32,16 @@ def build_session(app_name: str = "stratum", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder when it was set through ``setCheckpointDir``).
 
     Tables, stream checkpoints and lineage cuts all live below it, so every
     executor sees them.  The setting must come from the cluster; the library
     never falls back to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage")
