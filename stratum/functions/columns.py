@@ -39,15 +39,17 @@ def parse_number(text: str | Column) -> Column:
 
 
 def to_double(c: str | Column, strict: bool = False) -> Column:
-    """Coerce a column to double.
+    """Coerce text to double.
 
-    Text follows ``parse_number`` (or a failing ANSI cast when ``strict``);
-    numbers are cast.  NaN becomes NULL either way.
+    By default the numeric-literal rule applies: bad text becomes NULL, and
+    since 'NaN' is not a numeric literal the result is never NaN.  ``strict``
+    uses a plain cast instead (failing on bad text under ANSI mode) and maps
+    NaN to NULL.
     """
     c = col_(c)
     if strict:
         return nan_to_null(c.cast(T.DoubleType()))
-    return nan_to_null(parse_number(c))
+    return parse_number(c)
 
 
 def iso_offset_timestamp(text: str | Column) -> Column:

@@ -45,7 +45,7 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType = EVENT_SC
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """A streaming DataFrame with one row per landed file: ``file_name`` and
     its whole text ``body``, for jobs that need line positions."""
-    raw = spark.readStream.option("wholetext", "true").text(path)
+    raw = spark.readStream.text(path, wholetext=True)
     return raw.selectExpr("_metadata.file_name AS file_name", "value AS body")
 
 
