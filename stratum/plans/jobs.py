@@ -412,3 +412,26 @@ def event_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.extra_fields(Inputs(spark, data_dir).event_files)
+
+
+# ------------------------------------------------------------- products
+
+def gold_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stratum.plans import gold
+    src = Inputs(spark, data_dir)
+    return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_dashboard",
+                           gold.dashboard(_students(spark, data_dir), src.city_goals,
+                                          src.city_directory, src.state_directory))
+
+
+def goal_miss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stratum.plans import gold
+    src = Inputs(spark, data_dir)
+    scores, auc = gold.goal_miss_risk(_students(spark, data_dir), src.city_goals,
+                                      src.city_indicators)
+    log.info("goal-miss risk model: held-out area under ROC %.3f", auc)
+    # Written without an observation: the model's UDF cannot be serialised
+    # together with one.
+    lake = Lake.for_run(spark)
+    lake.write_snapshot(scores, GOLD, "city_goal_risk")
+    return lake.read(spark, GOLD, "city_goal_risk")
