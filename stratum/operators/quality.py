@@ -124,13 +124,20 @@ def reconcile(before: DataFrame, after: DataFrame) -> DataFrame:
 def layer_key_diff(lower: DataFrame, upper: DataFrame, keys: Sequence[str],
                    lower_name: str = "raw_only", upper_name: str = "clean_only") -> DataFrame:
     """Distinct keys present in exactly one of two layers (NULL equal to
-    NULL), tagged with the side that has them."""
-    lk = lower.select(*keys).distinct()
-    uk = upper.select(*keys).distinct()
-    only_lower = lk.join(uk, _null_safe_on(lk, uk, keys), "left_anti")
-    only_upper = uk.join(lk, _null_safe_on(uk, lk, keys), "left_anti")
-    return (only_lower.withColumn("side", F.lit(lower_name))
-            .unionByName(only_upper.withColumn("side", F.lit(upper_name))))
+    NULL), tagged with the side that has them: one full outer join of the two
+    distinct key sets."""
+    lk = lower.select(*keys).distinct().withColumn("__l", F.lit(True)).alias("l")
+    uk = upper.select(*keys).distinct().withColumn("__u", F.lit(True)).alias("u")
+    cond = None
+    for k in keys:
+        c = F.col(f"l.{k}").eqNullSafe(F.col(f"u.{k}"))
+        cond = c if cond is None else cond & c
+    both = lk.join(uk, cond, "full_outer")
+    key_cols = [F.coalesce(F.col(f"l.{k}"), F.col(f"u.{k}")).alias(k) for k in keys]
+    side = (F.when(F.col("u.__u").isNull(), F.lit(lower_name))
+             .when(F.col("l.__l").isNull(), F.lit(upper_name)))
+    return (both.select(*key_cols, side.alias("side"))
+                .where(F.col("side").isNotNull()))
 
 
 def freshness(frames: Sequence[DataFrame], source: str = "_source_table",

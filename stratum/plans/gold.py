@@ -28,7 +28,9 @@ def dashboard(students: DataFrame, city_goals: DataFrame, city_dir: DataFrame,
               state_dir: DataFrame) -> DataFrame:
     """One wide row per (city_id, yr) with a city: names, rates, goal, gap,
     goal status, change since the previous year and rank within the state."""
-    rates = L.city_rates(students).where(F.col("city_id").isNotNull())
+    # The city rates feed four branches; compute them once (one row per city
+    # and year) and cut the lineage so the students are not re-ranked per branch.
+    rates = L.city_rates(students).where(F.col("city_id").isNotNull()).checkpoint()
     gaps = L.city_goal_gap(rates, city_goals).select("city_id", "yr", "goal_pct", "gap", "met")
     evo = L.rate_evolution(rates, "city_id").select("city_id", "yr", "prev_yr", "rate_change",
                                                    "weighted_change")
@@ -56,7 +58,7 @@ def risk_features(students: DataFrame, city_goals: DataFrame,
     previous observed weighted rate and its change, the published indicator
     of earlier years, the previous sample size) and the goal itself; ``label``
     is 1.0 when the goal was missed, NULL when not yet judged."""
-    rates = L.city_rates(students).where(F.col("city_id").isNotNull())
+    rates = L.city_rates(students).where(F.col("city_id").isNotNull()).checkpoint()
     gaps = L.city_goal_gap(rates, city_goals).where(F.col("goal_pct").isNotNull())
     w = Window.partitionBy("city_id").orderBy("yr")
     hist = rates.select(

@@ -304,11 +304,22 @@ def top_cities(rates: DataFrame, n: int = 20, min_students: int = 30) -> DataFra
 
 
 def region_inequality(students: DataFrame, city_dir: DataFrame, state_dir: DataFrame) -> DataFrame:
-    regions = region_rates(students, city_dir).where(F.col("region_name").isNotNull())
-    nation = national_rates(students).select("yr", F.col("weighted_rate").alias("national_rate"))
+    """Each region's weighted rate against the nation and the spread of its
+    states' rates.  The per-(city, year) rate parts are computed once and cut
+    from their lineage with a reliable checkpoint; the region, state and
+    national levels are rolled up from that small table."""
+    parts = city_year_parts(students).checkpoint()
+
+    def level(mapping, attr):
+        placed = metrics.assign(parts, mapping, "city_id") if mapping is not None else parts
+        by = [attr, "yr"] if attr else ["yr"]
+        return metrics.rates_from_parts(metrics.rollup_parts(placed, by), by)
+
+    regions = level(city_region(city_dir), "region_name").where(F.col("region_name").isNotNull())
+    nation = level(None, None).select("yr", F.col("weighted_rate").alias("national_rate"))
     state_region = metrics.first_attribute(state_dir, "code", "region", "region_name") \
         .withColumnRenamed("code", "state_code")
-    states = (state_rates(students, city_dir)
+    states = (level(city_state(city_dir), "state_code")
               .where(F.col("state_code").isNotNull() & F.col("weighted_rate").isNotNull())
               .join(state_region, "state_code")
               .groupBy("region_name", "yr").agg(
