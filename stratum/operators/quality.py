@@ -81,6 +81,13 @@ def key_uniqueness(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
              (F.col("rows") - F.col("distinct_keys")).alias("surplus"), "repeated_keys")
 
 
+def distinct_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct composite keys, NULL counted as a value: one-row
+    ``distinct_keys``.  The key is wrapped in a struct, because a
+    multi-column distinct count skips every row with a NULL in any column."""
+    return df.agg(F.count_distinct(F.struct(*keys)).alias("distinct_keys"))
+
+
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Surplus rows over distinct ``keys`` (NULL equal): one-row ``violations``."""
     return key_uniqueness(df, keys, "k").select(F.col("surplus").alias("violations"))

@@ -66,6 +66,13 @@ def start_sink(sdf: DataFrame, table: str, checkpoint: str, every: str | None =
     return writer.toTable(table)
 
 
+def append_stream(sdf: DataFrame, table: str, checkpoint: str, every: str | None = None,
+                  fmt: str = "parquet") -> StreamingQuery:
+    """Append events, unchanged, to a table; the position is kept in
+    ``checkpoint`` so a rerun resumes where the last one stopped."""
+    return start_sink(sdf, table, checkpoint, every, fmt=fmt, mode="append")
+
+
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Block until a drain-and-stop query has processed all present files."""
     query.awaitTermination()
@@ -82,6 +89,19 @@ def input_rows(query: StreamingQuery) -> int:
     return sum(int(p.numInputRows) for p in query.recentProgress)
 
 
+def progress_report(spark: SparkSession, runs) -> DataFrame:
+    """Per micro-batch of each run (1-based): batch id, trigger time, input
+    rows and trigger duration in milliseconds (0 when not reported).  Built
+    from the queries' progress records, which are small metadata."""
+    rows = []
+    for i, q in enumerate(runs, start=1):
+        for p in q.recentProgress:
+            rows.append((i, int(p.batchId), p.timestamp, int(p.numInputRows),
+                         int((p.durationMs or {}).get("triggerExecution", 0))))
+    return spark.createDataFrame(
+        rows, "run int, batch_id bigint, timestamp string, input_rows bigint, duration_ms bigint")
+
+
 @dataclass
 class IngestRun:
     """Outcome of one drain of the landing folder."""
@@ -100,5 +120,5 @@ def ingest_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str
     does not exist)."""
     lake.ensure_layer(spark, RAW)
     full = lake.table_name(RAW, table)
-    query = drain(start_sink(read_landing(spark, landing, schema), full, checkpoint, every))
+    query = drain(append_stream(read_landing(spark, landing, schema), full, checkpoint, every))
     return IngestRun(query, input_rows(query), full, lake.row_count(spark, RAW, table))

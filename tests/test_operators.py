@@ -206,3 +206,8 @@ def test_null_profile_blank_and_nan_are_values(spark):
     df = spark.createDataFrame([("", float("nan")), (None, None)], "a string, b double")
     got = {r.column_name: r.nulls for r in quality.null_profile(df, "t").collect()}
     assert got == {"a": 1, "b": 1}
+
+
+def test_distinct_key_count_counts_null_keys(spark):
+    df = spark.createDataFrame([(None, None), (None, None), ("a", None), ("a", 1)], "k string, j int")
+    assert quality.distinct_key_count(df, ["k", "j"]).first()[0] == 3

@@ -122,3 +122,14 @@ def test_upsert_is_idempotent_and_matches_batch_merge(spark):
     expected = sorted(L.clean_merged(batch, events).collect())
     assert first == expected
     assert {r.student_id: r.score for r in first} == {"s1": 760.0, "s2": 800.0}
+
+
+def test_progress_report_per_run(spark):
+    from stratum.streaming.ingest import progress_report
+    root, landing, lake = fresh(spark)
+    land(landing, "p1.json", event("a"), "{broken")
+    first = ingest_stream(spark, landing, lake, f"{root}/ckpt")
+    idle = ingest_stream(spark, landing, lake, f"{root}/ckpt")
+    report = progress_report(spark, [first.query, idle.query])
+    totals = {r.run: r.total for r in report.groupBy("run").agg(F.sum("input_rows").alias("total")).collect()}
+    assert totals == {1: 2, 2: 0}
