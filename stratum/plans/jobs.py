@@ -215,6 +215,14 @@ def national_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.national_rates(_students(spark, data_dir))
 
 
+def school_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.school_rates(_students(spark, data_dir))
+
+
+def student_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.student_trajectory(_students(spark, data_dir))
+
+
 def weighted_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.mean_scores(_students(spark, data_dir))
 

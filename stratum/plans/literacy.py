@@ -8,7 +8,7 @@ cutoff of 743.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import nan_to_null, to_double
@@ -194,6 +194,30 @@ def national_rates(students: DataFrame) -> DataFrame:
     return metrics.rates_from_parts(parts, ["yr"])
 
 
+def school_rates(students: DataFrame) -> DataFrame:
+    """Plain and weighted literacy rate per school and year (NULL school one
+    group), for targeting support below the city level."""
+    return metrics.pass_rate(students, ["school_id", "yr"])
+
+
+def student_trajectory(students: DataFrame) -> DataFrame:
+    """For each identified student's result that has an earlier one: the
+    previous year, the score change and whether the child became (or stopped
+    being) literate.  Missing ids are not one child, so they are left out;
+    the window then partitions by a key with a handful of rows each."""
+    known = students.where(F.col("student_id").isNotNull())
+    w = Window.partitionBy("student_id").orderBy("yr")
+    out = known.select(
+        "student_id", "yr", "score", "passed",
+        F.lag("yr").over(w).alias("prev_yr"), F.lag("score").over(w).alias("prev_score"),
+        F.lag("passed").over(w).alias("prev_passed"))
+    return out.where(F.col("prev_yr").isNotNull()).select(
+        "student_id", "yr", "prev_yr", "score", "prev_score",
+        (F.col("score") - F.col("prev_score")).alias("score_change"), "passed", "prev_passed",
+        (~F.col("prev_passed") & F.col("passed")).alias("became_literate"),
+        (F.col("prev_passed") & ~F.col("passed")).alias("fell_behind"))
+
+
 def mean_scores(students: DataFrame) -> DataFrame:
     return metrics.weighted_mean(students, ["city_id", "yr"]).select(
         "city_id", "yr", "students", "mean_score", "weighted_mean_score")
