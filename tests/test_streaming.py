@@ -133,3 +133,35 @@ def test_progress_report_per_run(spark):
     report = progress_report(spark, [first.query, idle.query])
     totals = {r.run: r.total for r in report.groupBy("run").agg(F.sum("input_rows").alias("total")).collect()}
     assert totals == {1: 2, 2: 0}
+
+
+def test_goal_progress_recomputes_old_and_new_city(spark):
+    root, landing, _ = fresh(spark)
+    cols = ", ".join(f"goal_{y} double" for y in range(2024, 2031))
+    goals = spark.createDataFrame([("c1", 2024, "municipal", 50.0) + (60.0,) * 7,
+                                   ("c2", 2024, "municipal", 50.0) + (60.0,) * 7],
+                                  f"city_id string, yr int, network string, rate double, {cols}")
+    batch = spark.createDataFrame(
+        [("s1", "c1", "k1", 2025, "m", "700", 1.0), ("s2", "c2", "k2", 2025, "m", "800", 1.0)],
+        "student_id string, city_id string, school_id string, yr int, network string, "
+        "score string, weight double")
+    table = stateful.CleanStudentsTable(spark, f"{root}/students", buckets=4)
+    table.build(batch)
+    out = f"{root}/progress"
+    # s1's better result now comes from city c2, so c1 has no 2025 result left
+    land(landing, "g1.json", event("s1", city="c2", score=760.0, weight=2.0))
+    drain(stateful.goal_progress(spark, landing, table, goals, out, f"{root}/ckpt", 2025))
+    got = {r.city_id: (r.weighted_rate, r.met) for r in spark.read.parquet(out).collect()}
+    assert got == {"c2": (100.0, True)}
+
+
+def test_partition_upsert_is_idempotent(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = f"{root}/t"
+    first = spark.createDataFrame([("a", 1, 5), ("b", 1, 6), ("c", 2, 7)], "k string, d int, v int")
+    stateful.upsert_partitions(spark, first, path, ["k", "d"], "d")
+    update = spark.createDataFrame([("a", 1, 9)], "k string, d int, v int")
+    for _ in range(2):
+        stateful.upsert_partitions(spark, update, path, ["k", "d"], "d")
+    rows = sorted((r.k, r.d, r.v) for r in spark.read.parquet(path).collect())
+    assert rows == [("a", 1, 9), ("b", 1, 6), ("c", 2, 7)]
