@@ -9,6 +9,7 @@ passed in) and return a scan of what was written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,19 +90,34 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- clean layer
 
+def write_tables(spark: SparkSession, lake: Lake, layer: str, tables: dict[str, DataFrame],
+                 parallel: int = 4) -> dict[str, int]:
+    """Write independent tables of one layer as concurrent Spark jobs and
+    return the rows written to each.  Small tables no longer wait for the
+    large one; any failure is raised after the others finish."""
+    lake.ensure_layer(spark, layer)
+
+    def write(item):
+        name, df = item
+        counted, obs = _count(df, name)
+        lake.write_snapshot(counted, layer, name)
+        rows = obs.get["rows"]
+        log.info("%s %s: %d rows", layer, name, rows)
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        return dict(pool.map(write, tables.items()))
+
+
 def build_clean_layer(spark: SparkSession, data_dir: str, lake: Lake) -> Lake:
     """Write the four clean tables: states, cities, goals and students."""
     src = Inputs(spark, data_dir)
-    tables = {
+    write_tables(spark, lake, CLEAN, {
         "states": L.clean_states(src.state_indicators, src.state_directory),
         "cities": L.clean_cities(src.city_indicators, src.city_directory),
         "goals": L.long_goals(src.national_goals, src.state_goals, src.city_goals),
         "students": L.clean_students(src.assessments),
-    }
-    for name, df in tables.items():
-        counted, obs = _count(df, name)
-        lake.write_snapshot(counted, CLEAN, name)
-        log.info("clean %s: %d rows", name, obs.get["rows"])
+    })
     return lake
 
 
