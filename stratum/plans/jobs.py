@@ -67,6 +67,7 @@ def ingest_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = None
 
 
 def bronze_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the eight batch sources into the raw layer with lineage; rows per table."""
     return ingest_manifest(spark, data_dir)
 
 
@@ -140,24 +141,28 @@ def _write_and_read(spark, lake, layer, name, df) -> DataFrame:
 
 
 def silver_states_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean state indicators: one row per key, enriched with official name and region."""
     src = Inputs(spark, data_dir)
     return _write_and_read(spark, Lake.for_run(spark), CLEAN, "states",
                            L.clean_states(src.state_indicators, src.state_directory))
 
 
 def silver_cities_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean city indicators: one row per key, enriched with name, state and region."""
     src = Inputs(spark, data_dir)
     return _write_and_read(spark, Lake.for_run(spark), CLEAN, "cities",
                            L.clean_cities(src.city_indicators, src.city_directory))
 
 
 def silver_goals_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long goals table: seven goal years per wide row, scope-tagged, exact repeats removed."""
     src = Inputs(spark, data_dir)
     return _write_and_read(spark, Lake.for_run(spark), CLEAN, "goals",
                            L.long_goals(src.national_goals, src.state_goals, src.city_goals))
 
 
 def silver_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each clean table, counted from the written tables after a build."""
     lake = build_clean_layer(spark, data_dir, Lake.for_run(spark))
     return quality.row_counts({n: lake.read(spark, CLEAN, n)
                                for n in ("states", "cities", "goals", "students")})
@@ -181,11 +186,13 @@ def quality_report(spark: SparkSession, lake: Lake, city_directory: DataFrame) -
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean layer, then report its four quality checks."""
     lake = build_clean_layer(spark, data_dir, Lake.for_run(spark))
     return quality_report(spark, lake, Inputs(spark, data_dir).city_directory)
 
 
 def students_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows in, clean rows out, and rows dropped for no score or as repeats."""
     raw = Inputs(spark, data_dir).assessments
     before = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
                      F.count_if(parse_number("score").isNull()).alias("no_score_rows"))
@@ -198,6 +205,7 @@ def students_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw results whose score text is present but not a number, kept for follow-up."""
     raw = Inputs(spark, data_dir).assessments
     rejected = raw.where(F.col("score").isNotNull() & parse_number("score").isNull()).select(
         "student_id", "yr", "city_id", F.col("score").alias("score_text"))
@@ -211,52 +219,64 @@ def _students(spark, data_dir) -> DataFrame:
 
 
 def city_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the city literacy indicator (plain and weighted) to the analytical layer."""
     return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_rates",
                            L.city_rates(_students(spark, data_dir)))
 
 
 def network_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Literacy indicator per city, year and exact network text."""
     return L.network_rates(_students(spark, data_dir))
 
 
 def state_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Literacy indicator per state and year, cities placed through the directory."""
     return L.state_rates(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
 
 
 def region_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Literacy indicator per region and year, for the regional comparison."""
     return L.region_rates(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
 
 
 def national_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National literacy indicator per year."""
     return L.national_rates(_students(spark, data_dir))
 
 
 def school_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Literacy indicator per school and year."""
     return L.school_rates(_students(spark, data_dir))
 
 
 def student_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and literacy change between a student's consecutive observed years."""
     return L.student_trajectory(_students(spark, data_dir))
 
 
 def weighted_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain and weight-weighted mean score per city and year."""
     return L.mean_scores(_students(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results and passes per state, year and 25-point score band."""
     return L.score_histogram(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
 
 
 def city_rate_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each city's rates since its previous observed year."""
     return L.rate_evolution(L.city_rates(_students(spark, data_dir)), "city_id")
 
 
 def state_rate_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each state's rates since its previous observed year."""
     rates = L.state_rates(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
     return L.rate_evolution(rates, "state_code")
 
 
 def city_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line weighted-rate trend per city, projected to 2030."""
     return L.rate_projection(L.city_rates(_students(spark, data_dir)))
 
 
@@ -266,59 +286,71 @@ def _city_gaps(spark, data_dir) -> DataFrame:
 
 
 def goal_vs_actual_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each city-year weighted rate against its municipal goal (gap, met)."""
     return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_goal_gap",
                            _city_gaps(spark, data_dir))
 
 
 def goal_vs_actual_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state-year weighted rate against its all-networks goal."""
     src = Inputs(spark, data_dir)
     rates = L.state_rates(_students(spark, data_dir), src.city_directory)
     return L.state_goal_gap(rates, src.state_goals)
 
 
 def goal_vs_actual_national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national weighted rate per year against the national goal."""
     src = Inputs(spark, data_dir)
     return L.national_goal_gap(L.national_rates(_students(spark, data_dir)), src.national_goals)
 
 
 def goal_required_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly weighted-rate gain each city still needs to reach its 2030 goal."""
     src = Inputs(spark, data_dir)
     return L.required_pace(L.city_rates(_students(spark, data_dir)), src.city_goals)
 
 
 def goal_status_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that met, missed or could not be judged, per state and year."""
     return L.goal_status_by_state(_city_gaps(spark, data_dir),
                                   Inputs(spark, data_dir).city_directory)
 
 
 def goal_shortfall_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cities furthest below their goal per state and year."""
     return L.goal_shortfall(_city_gaps(spark, data_dir), Inputs(spark, data_dir).city_directory)
 
 
 def city_rank_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities ranked by weighted rate within their state and year."""
     return L.rank_within_state(L.city_rates(_students(spark, data_dir)),
                                Inputs(spark, data_dir).city_directory)
 
 
 def top_cities_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the twenty best weighted rates among cities with 30+ children."""
     return L.top_cities(L.city_rates(_students(spark, data_dir)))
 
 
 def region_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's weighted rate against the nation and the spread of its states."""
     src = Inputs(spark, data_dir)
     return L.region_inequality(_students(spark, data_dir), src.city_directory, src.state_directory)
 
 
 def indicator_vs_student_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published city indicator against the rate computed from student results."""
     return L.indicator_vs_students(Inputs(spark, data_dir).city_indicators,
                                    _students(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate score quartiles and median per state and year."""
     return L.approx_quantiles(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
 
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and approximate distinct students per state and year."""
     src = Inputs(spark, data_dir)
     return L.approx_distinct_students(src.assessments, src.city_directory)
 
@@ -326,15 +358,18 @@ def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def require_upstream_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every raw input; fails naming an empty one."""
     return quality.require_non_empty(spark, Inputs(spark, data_dir).tables(RAW_INPUTS))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count for every column of every raw input."""
     src = Inputs(spark, data_dir)
     return combine.union_aligned(*[quality.null_profile(getattr(src, n), n) for n in RAW_INPUTS])
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully repeated rows in every raw input."""
     src = Inputs(spark, data_dir)
     return combine.union_aligned(*[quality.duplicate_rows(getattr(src, n), n) for n in RAW_INPUTS])
 
@@ -351,6 +386,7 @@ FOREIGN_KEYS = (
 
 
 def foreign_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan rows and orphan keys of every city and state reference."""
     src = Inputs(spark, data_dir)
     return combine.union_aligned(*[
         quality.foreign_key_orphans(getattr(src, c), cc, getattr(src, p), pc, f"{c}.{cc}")
@@ -358,6 +394,7 @@ def foreign_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each directory lists each key once."""
     src = Inputs(spark, data_dir)
     parts = [quality.key_uniqueness(src.state_directory, ["code"], "state_directory"),
              quality.key_uniqueness(src.city_directory, ["city_id"], "city_directory")]
@@ -366,6 +403,7 @@ def directory_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def goal_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniqueness of the long goals table on the entity key and the full key."""
     src = Inputs(spark, data_dir)
     goals = L.long_goals(src.national_goals, src.state_goals, src.city_goals)
     entity = ["scope", "state_code", "city_id", "goal_year"]
@@ -374,6 +412,7 @@ def goal_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_city_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean student results whose city is not in the directory."""
     src = Inputs(spark, data_dir)
     return clean_orphans(_students(spark, data_dir), src.city_directory)
 
@@ -383,6 +422,7 @@ def clean_orphans(students: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def unmatched_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States and cities of the clean indicators that carry no directory name."""
     src = Inputs(spark, data_dir)
     states = L.clean_states(src.state_indicators, src.state_directory)
     cities = L.clean_cities(src.city_indicators, src.city_directory)
@@ -394,11 +434,13 @@ def unmatched_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_key_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result keys present in only one of the raw and clean layers."""
     raw = Inputs(spark, data_dir).assessments
     return quality.layer_key_diff(raw, L.clean_students(raw), ["student_id", "yr"])
 
 
 def student_retake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student-years with more than one raw result, before deduplication."""
     raw = Inputs(spark, data_dir).assessments.withColumn("s", parse_number("score"))
     grouped = raw.groupBy("student_id", "yr").agg(
         F.count(F.lit(1)).alias("rows"), F.count("s").alias("scored_rows"),
@@ -408,6 +450,7 @@ def student_retake_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_volume_skew(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The twenty cities with the most raw results and their share of all rows."""
     counts = Inputs(spark, data_dir).assessments.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows").alias("total"))
@@ -418,6 +461,7 @@ def city_volume_skew(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 
 
 def city_id_sample(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
+    """The smallest 200 distinct city ids, to seed test traffic; fails when none."""
     sample = clean.distinct_keys(Inputs(spark, data_dir).city_indicators, "city_id", n)
     if sample.isEmpty():
         raise ValueError("city_indicators holds no city_id to sample")
@@ -427,20 +471,24 @@ def city_id_sample(spark: SparkSession, data_dir: str, n: int = 200) -> DataFram
 # ------------------------------------------------------------ landing log
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, lines that are not JSON objects, identical bodies."""
     return events.file_audit(Inputs(spark, data_dir).event_files)
 
 
 def event_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC landing date: files, events, late events and the largest lag."""
     return events.arrival_lag(Inputs(spark, data_dir).event_files)
 
 
 def event_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level event fields the declared schema does not name."""
     return events.extra_fields(Inputs(spark, data_dir).event_files)
 
 
 # ------------------------------------------------------------- products
 
 def gold_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one wide dashboard row per city and year."""
     from stratum.plans import gold
     src = Inputs(spark, data_dir)
     return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_dashboard",
@@ -449,6 +497,7 @@ def gold_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def goal_miss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a goal-miss model on judged city-years and publish every city-year's risk."""
     from stratum.plans import gold
     src = Inputs(spark, data_dir)
     scores, auc = gold.goal_miss_risk(_students(spark, data_dir), src.city_goals,

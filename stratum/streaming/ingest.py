@@ -10,6 +10,7 @@ object becomes an all-NULL row, and extra fields are ignored.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ EVENT_SCHEMA = T.StructType([
 
 REQUIRED_FIELDS = ("student_id", "city_id", "yr", "event_ts")
 
+log = logging.getLogger(__name__)
+
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -121,4 +124,10 @@ def ingest_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str
     lake.ensure_layer(spark, RAW)
     full = lake.table_name(RAW, table)
     query = drain(append_stream(read_landing(spark, landing, schema), full, checkpoint, every))
-    return IngestRun(query, input_rows(query), full, lake.row_count(spark, RAW, table))
+    run = IngestRun(query, input_rows(query), full, lake.row_count(spark, RAW, table))
+    if run.table_rows is None:
+        log.info("%s: %d rows processed; the table does not exist yet", full, run.input_rows)
+    else:
+        log.info("%s: %d rows processed, %d rows in the table", full, run.input_rows,
+                 run.table_rows)
+    return run
