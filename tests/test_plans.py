@@ -78,3 +78,34 @@ def test_keep_best_ignores_order_and_partitioning(spark, rows, parts, seed):
     key = lambda r: tuple("" if v is None else str(v) for v in r)
     assert sorted(a, key=key) == sorted(b, key=key)
     assert len({(r.student_id, r.yr) for r in a}) == len(a)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(ROW, min_size=1, max_size=25))
+def test_clean_students_is_idempotent_and_accounts_for_rows(spark, rows):
+    schema = ("student_id string, city_id string, school_id string, yr int, network string, "
+              "score string, weight double")
+    raw = spark.createDataFrame(rows, schema)
+    once = L.clean_students(raw)
+    again = L.clean_students(once.drop("passed").withColumn("score", once["score"].cast("string")))
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    assert sorted(once.collect(), key=key) == sorted(again.collect(), key=key)
+    scored = [r for r in rows if r[5] in ("700", "743", "800")]
+    kept = once.count()
+    # input rows = kept + unscored + scored repeats that lost to another row
+    assert kept == len({(r[0], r[3]) for r in scored})
+    assert len(rows) == kept + (len(rows) - len(scored)) + (len(scored) - kept)
+
+
+GOAL = st.one_of(st.none(), st.floats(0, 100, allow_nan=False))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from([2023, 2024]), st.sampled_from(["total", "publica"]),
+                               GOAL, *([GOAL] * 7)), min_size=1, max_size=10))
+def test_unpivot_gives_seven_rows_per_input_row(spark, rows):
+    cols = ", ".join(f"goal_{y} double" for y in range(2024, 2031))
+    wide = spark.createDataFrame(rows, f"yr int, network string, rate double, {cols}")
+    long = L.unpivot_goals(wide, []).collect()
+    assert len(long) == 7 * len(rows)
+    assert sum(r.goal_pct is None for r in long) == sum(v is None for r in rows for v in r[3:])
