@@ -81,3 +81,39 @@ def is_json_object(line: str | Column) -> Column:
 def safe_ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
     """``scale * num / den``; NULL when the denominator is NULL or zero."""
     return F.try_divide(num * F.lit(scale), den)
+
+
+_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def json_field_type(v: Column, field: str) -> Column:
+    """The JSON type of a top-level field of a parsed VARIANT value
+    (STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID for null,
+    OBJECT<...>, ARRAY<...>); NULL when the field is absent."""
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
+
+
+def decode_json_object(line: str | Column, schema: T.StructType) -> list[Column]:
+    """Decode one JSON-object line against ``schema`` with exact type rules.
+
+    A field that is missing, JSON null or of another JSON type becomes NULL
+    (text fields take only JSON strings, integer fields only integral
+    numbers, double fields any number); a line that is not a JSON object
+    gives NULL in every field.  The line is parsed once into a VARIANT.
+    """
+    v = F.try_parse_json(col_(line))
+    obj = F.schema_of_variant(v).startswith("OBJECT")
+    out = []
+    for f in schema.fields:
+        t = json_field_type(v, f.name)
+        if isinstance(f.dataType, T.StringType):
+            ok = t == "STRING"
+        elif isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType)):
+            ok = t.isin(*_INTEGRAL)
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            ok = t.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+        else:
+            ok = t.isNotNull() & (t != "VOID")
+        value = F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString())
+        out.append(F.when(obj & ok, value).alias(f.name))
+    return out

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,12 +101,21 @@ def goal_miss_risk(students: DataFrame, city_goals: DataFrame, city_indicators:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                            regParam=0.01),
     ]).fit(feats.where(F.col("label").isNotNull() & ~F.col("held_out")))
-    scored = model.transform(feats).withColumn(
-        "risk", vector_to_array("probability")[1])
+    scored = feats.withColumn("risk", logistic_score(model.stages[-1]))
     test = scored.where(F.col("label").isNotNull() & F.col("held_out"))
     return scored.select("city_id", "yr", "risk", "label", "held_out"), binned_auc(test)
 
 
+def logistic_score(lr_model, features=FEATURES):
+    """The fitted model's probability of a miss as a built-in expression,
+    1 / (1 + exp(-(intercept + coefficients . features))): scoring stays in
+    generated code and needs no model object on the executors."""
+    margin = F.lit(float(lr_model.intercept))
+    for name, w in zip(features, lr_model.coefficients.toArray()):
+        margin = margin + F.lit(float(w)) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def binned_auc(scored: DataFrame, score: str = "risk", label: str = "label",
                bins: int = 1000) -> float:
     """Area under the ROC curve from a histogram of scores: the data is

@@ -503,8 +503,4 @@ def goal_miss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, auc = gold.goal_miss_risk(_students(spark, data_dir), src.city_goals,
                                       src.city_indicators)
     log.info("goal-miss risk model: held-out area under ROC %.3f", auc)
-    # Written without an observation: the model's UDF cannot be serialised
-    # together with one.
-    lake = Lake.for_run(spark)
-    lake.write_snapshot(scores, GOLD, "city_goal_risk")
-    return lake.read(spark, GOLD, "city_goal_risk")
+    return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_goal_risk", scores)

@@ -3,9 +3,9 @@
 Files in the landing folder are immutable and uniquely named.  The file
 source lists new files on each trigger and records them in the checkpoint,
 so a restarted query resumes without reading a file twice or skipping one.
-Each line of a file is one JSON event decoded against a declared schema:
-missing, NULL or mistyped fields become NULL, a line that is not a JSON
-object becomes an all-NULL row, and extra fields are ignored.
+Each non-blank line of a file is one JSON event decoded against a declared
+schema: missing, NULL or mistyped fields become NULL, a line that is not a
+JSON object becomes an all-NULL row, and extra fields are ignored.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stratum.functions.columns import decode_json_object
 from stratum.sources.lake import RAW, Lake
 
 # The declared seven-field event schema.  The file source reads every field
@@ -35,14 +37,36 @@ REQUIRED_FIELDS = ("student_id", "city_id", "yr", "event_ts")
 
 log = logging.getLogger(__name__)
 
+# Name of the observed metric counting decoded (non-blank) lines.
+LINES_METRIC = "landed_lines"
+
+
+def decode_lines(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA,
+                 line: str = "value") -> DataFrame:
+    """One decoded row per non-blank line (see ``decode_json_object``)."""
+    text = lines.where(F.trim(F.col(line)) != "").select(F.col(line).alias("__line"))
+    if text.isStreaming:
+        # Non-blank lines per micro-batch, reported in the query's progress.
+        text = text.observe(LINES_METRIC, F.count(F.lit(1)).alias("lines"))
+    return text.select(*decode_json_object("__line", schema))
+
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of the events landed in ``path``."""
-    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
+                 max_files_per_trigger: int | None = None, decoder: str = "exact") -> DataFrame:
+    """A streaming DataFrame of the events landed in ``path``.
+
+    ``decoder="exact"`` (the default) reads lines as text and decodes each
+    with exact JSON type rules.  ``decoder="reader"`` uses Spark's JSON file
+    source with the declared schema, which also turns a JSON number in a
+    text field into its text and the string "NaN" in a number field into
+    NaN.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(path)
+    if decoder == "reader":
+        return reader.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return decode_lines(reader.text(path), schema)
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
@@ -84,12 +108,21 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def batch_input_rows(progress) -> int:
+    """Input rows of one micro-batch: the decoded non-blank lines when the
+    stream observed them, else the rows the source read."""
+    observed = (progress.observedMetrics or {}).get(LINES_METRIC)
+    if observed is not None and observed["lines"] is not None:
+        return int(observed["lines"])
+    return int(progress.numInputRows)
+
+
 def input_rows(query: StreamingQuery) -> int:
     """Input rows over all micro-batches of one run (an idle run reports a
     single zero-row batch).  ``recentProgress`` keeps the last
     ``spark.sql.streaming.numRecentProgressUpdates`` batches, which covers a
     drain; always-on queries should use a listener instead."""
-    return sum(int(p.numInputRows) for p in query.recentProgress)
+    return sum(batch_input_rows(p) for p in query.recentProgress)
 
 
 def progress_report(spark: SparkSession, runs) -> DataFrame:
@@ -99,7 +132,7 @@ def progress_report(spark: SparkSession, runs) -> DataFrame:
     rows = []
     for i, q in enumerate(runs, start=1):
         for p in q.recentProgress:
-            rows.append((i, int(p.batchId), p.timestamp, int(p.numInputRows),
+            rows.append((i, int(p.batchId), p.timestamp, batch_input_rows(p),
                          int((p.durationMs or {}).get("triggerExecution", 0))))
     return spark.createDataFrame(
         rows, "run int, batch_id bigint, timestamp string, input_rows bigint, duration_ms bigint")

@@ -37,3 +37,15 @@ def test_binned_auc_matches_pairwise_count(spark):
     neg = [r for r, y in rows if y == 0.0]
     pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     assert abs(gold.binned_auc(df) - pairs / (len(pos) * len(neg))) < 1e-12
+
+
+def test_expression_scores_equal_model_probabilities(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    rows = [(float(i % 7), float(i % 3), float(i % 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, "a double, b double, label double")
+    feats = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    lr = LogisticRegression(featuresCol="features", labelCol="label").fit(feats)
+    expected = [r.probability[1] for r in lr.transform(feats).select("probability").collect()]
+    got = [r.risk for r in df.select(gold.logistic_score(lr, ("a", "b")).alias("risk")).collect()]
+    assert all(abs(x - y) < 1e-12 for x, y in zip(expected, got))

@@ -165,3 +165,18 @@ def test_partition_upsert_is_idempotent(spark):
         stateful.upsert_partitions(spark, update, path, ["k", "d"], "d")
     rows = sorted((r.k, r.d, r.v) for r in spark.read.parquet(path).collect())
     assert rows == [("a", 1, 9), ("b", 1, 6), ("c", 2, 7)]
+
+
+def test_exact_decoding_of_mistyped_fields(spark):
+    root, landing, lake = fresh(spark)
+    land(landing, "t.json",
+         '{"student_id": 12345, "city_id": "c1", "yr": 2025.0, "score": "NaN", "weight": 1}',
+         '{"student_id": "s9", "yr": 99999999999, "score": 700, "weight": 1e0, "event_ts": 5}',
+         '[{"student_id": "s8"}, {"student_id": "s7"}]')
+    ingest_stream(spark, landing, lake, f"{root}/ckpt")
+    rows = {r.city_id or r.student_id or "none": r for r in lake.read(spark, RAW, "events").collect()}
+    a = rows["c1"]
+    assert (a.student_id, a.yr, a.score, a.weight) == (None, None, None, 1.0)
+    b = rows["s9"]
+    assert (b.yr, b.score, b.weight, b.event_ts) == (None, 700.0, 1.0, None)
+    assert all(v is None for v in rows["none"])
