@@ -23,15 +23,19 @@ _MICROS_PER_HOUR = 3_600_000_000
 def file_audit(files: DataFrame, name: str = "file_name", landed: str = "landed_at",
                body: str = "body") -> DataFrame:
     """Per file: non-blank lines, lines that are not one JSON object, and how
-    many files of the whole log carry a byte-identical body."""
+    many files of the whole log carry a byte-identical body.
+
+    Bodies are compared by their SHA-256 digest, so the count and the join
+    back to the files shuffle 32-byte keys instead of whole bodies (a false
+    match would need a digest collision)."""
     lines = non_blank_lines(body)
     per_file = files.select(
-        name, landed, body,
+        name, landed, F.sha2(F.col(body), 256).alias("__digest"),
         F.size(lines).cast("bigint").alias("lines"),
         F.size(F.filter(lines, lambda x: F.json_object_keys(x).isNull())).cast("bigint")
         .alias("bad_lines"))
-    same = files.groupBy(body).agg(F.count(F.lit(1)).alias("same_body_files"))
-    return per_file.join(same, on=body, how="left").select(
+    same = per_file.groupBy("__digest").agg(F.count(F.lit(1)).alias("same_body_files"))
+    return per_file.join(same, on="__digest", how="left").select(
         name, landed, "lines", "bad_lines", "same_body_files")
 
 
