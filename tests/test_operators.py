@@ -211,3 +211,60 @@ def test_null_profile_blank_and_nan_are_values(spark):
 def test_distinct_key_count_counts_null_keys(spark):
     df = spark.createDataFrame([(None, None), (None, None), ("a", None), ("a", 1)], "k string, j int")
     assert quality.distinct_key_count(df, ["k", "j"]).first()[0] == 3
+
+
+def test_latest_report_goal_wins_then_largest(spark):
+    rows = [("c", 2023, 2025, 90.0), ("c", 2024, 2025, 60.0), ("c", 2024, 2025, 65.0),
+            ("c", 2024, 2026, None), ("d", 2024, 2025, None)]
+    df = spark.createDataFrame(rows, "city_id string, yr int, goal_year int, goal_pct double")
+    got = {(r.city_id, r.goal_year): r.goal_pct for r in metrics.latest_goal(df, ["city_id"]).collect()}
+    assert got == {("c", 2025): 65.0, ("c", 2026): None, ("d", 2025): None}
+
+
+def test_goal_gap_null_sides(spark):
+    rates = spark.createDataFrame([("c", 2025, 70.0), ("c", 2024, None), ("e", 2025, 50.0)],
+                                  "city_id string, yr int, weighted_rate double")
+    goals = spark.createDataFrame([("c", 2025, 70.0), ("c", 2024, 60.0)],
+                                  "city_id string, goal_year int, goal_pct double")
+    got = {(r.city_id, r.yr): (r.gap, r.met) for r in
+           metrics.compare_to_goal(rates, goals, ["city_id"]).collect()}
+    assert got == {("c", 2025): (0.0, True), ("c", 2024): (None, None), ("e", 2025): (None, None)}
+
+
+def test_competition_rank_shares_ties(spark):
+    df = spark.createDataFrame([("s", "a", 90.0), ("s", "b", 90.0), ("s", "c", 80.0), ("t", "d", 10.0)],
+                               "state string, city string, r double")
+    got = {r.city: (r.rank, r.cities) for r in metrics.competition_rank(df, ["state"], "r").collect()}
+    assert got == {"a": (1, 3), "b": (1, 3), "c": (3, 3), "d": (1, 1)}
+
+
+def test_linear_trend_matches_least_squares(spark):
+    import numpy as np
+    pts = {"a": [(2022, 40.0), (2023, 45.5), (2025, 51.0)], "b": [(2024, 10.0)],
+           "c": [(2022, 70.0), (2024, 60.0)]}
+    rows = [(k, x, y) for k, v in pts.items() for x, y in v] + [("c", 2025, None)]
+    df = spark.createDataFrame(rows, "city_id string, yr int, weighted_rate double")
+    fit = {r.city_id: r for r in metrics.linear_trend(df, ["city_id"], "yr", "weighted_rate").collect()}
+    assert set(fit) == {"a", "c"}
+    for k in ("a", "c"):
+        slope, intercept = np.polyfit([x for x, _ in pts[k]], [y for _, y in pts[k]], 1)
+        assert math.isclose(fit[k].slope, slope, rel_tol=1e-9)
+        assert math.isclose(fit[k].intercept, intercept, rel_tol=1e-6)
+        assert fit[k].years_used == len(pts[k])
+
+
+def test_top_n_keeps_n_per_group_in_order(spark):
+    rows = [("g", i, float(i % 4)) for i in range(12)] + [("h", 0, 1.0)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    got = metrics.top_n(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 3).collect()
+    g = sorted((r["rank"], r.id) for r in got if r.g == "g")
+    assert g == [(1, 3), (2, 7), (3, 11)]
+    assert [(r["rank"], r.id) for r in got if r.g == "h"] == [(1, 0)]
+
+
+def test_coerce_lenient_and_strict(spark):
+    df = spark.createDataFrame([("12.5", "7"), ("x", "8")], "s string, n string")
+    lenient = clean.coerce(df, {"s": "double", "n": "int"}).collect()
+    assert [(r.s, r.n) for r in lenient] == [(12.5, 7), (None, 8)]
+    strict = clean.coerce(df.limit(1), {"s": "double"}, strict=True).first()
+    assert strict.s == 12.5
