@@ -373,19 +373,22 @@ def indicator_vs_students(indicators: DataFrame, students: DataFrame) -> DataFra
 
 # ----------------------------------------------------------- approximate
 
-def approx_quantiles(students: DataFrame, directory: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_quantiles(students: DataFrame, directory: DataFrame, k: int = 1000) -> DataFrame:
     """Quartiles and median of scores per state and year.
 
-    ``percentile_approx`` keeps a mergeable sketch per task (rank error about
-    1/accuracy) and returns scores that occur in the group.  The city ->
-    state mapping is one row per directory city, a fixed-size table that
-    Spark broadcasts by its size estimate.
+    A KLL sketch is built per (city, yr) with partial aggregation, so only
+    one small sketch per city-year is joined to the directory; the sketches
+    are then merged per state.  With ``k`` = 1000 the rank error is about
+    0.3%, a sketch is exact while it holds fewer than ``k`` scores, and the
+    returned quantiles are scores of the group.
     """
-    placed = metrics.assign(students.select("city_id", "yr", "score"), city_state(directory),
-                            "city_id")
-    q = F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy)
-    return placed.groupBy("state_code", "yr").agg(
-        F.count(F.lit(1)).alias("n"), q.alias("q")).select(
+    per_city = students.groupBy("city_id", "yr").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("score", k).alias("sk"))
+    placed = metrics.assign(per_city, city_state(directory), "city_id")
+    merged = placed.groupBy("state_code", "yr").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sk").alias("sk"))
+    q = F.kll_sketch_get_quantile_double("sk", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return merged.select("state_code", "yr", "n", q.alias("q")).select(
         "state_code", "yr", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
         F.col("q")[2].alias("q75"))
 

@@ -9,8 +9,12 @@ from stratum.plans import literacy as L
 from tests.conftest import data_dir
 
 
-def test_quartiles_within_rank_error(spark):
-    path = data_dir("sf0.01")
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_quartiles_within_rank_error(spark, folder):
+    path = data_dir(folder)
     src = jobs.Inputs(spark, path)
     approx = {(r.state_code, r.yr): r for r in jobs.approx_score_quantiles(spark, path).collect()}
     placed = L.clean_students(src.assessments).join(L.city_state(src.city_directory), "city_id", "left")
