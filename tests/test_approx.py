@@ -33,7 +33,7 @@ def test_quartiles_within_rank_error(spark, folder):
 
 
 def test_distinct_students_within_five_percent(spark):
-    for folder in ("sf0.01", "odd"):
+    for folder in ("sf0.01", "sf0.1", "odd"):
         path = data_dir(folder)
         src = jobs.Inputs(spark, path)
         exact = (src.assessments.join(L.city_state(src.city_directory), "city_id", "left")
