@@ -91,25 +91,33 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- clean layer
 
-def write_tables(spark: SparkSession, lake: Lake, layer: str, tables: dict[str, DataFrame],
-                 parallel: int = 4) -> dict[str, int]:
-    """Write independent tables of one layer as concurrent Spark jobs and
-    return the rows written to each.  Small tables no longer wait for the
-    large one; any failure is raised after the others finish."""
-    lake.ensure_layer(spark, layer)
+def write_many(spark: SparkSession, lake: Lake, tables: dict[tuple[str, str], DataFrame],
+               parallel: int = 4) -> dict[tuple[str, str], int]:
+    """Write independent tables, keyed by (layer, name), as concurrent Spark
+    jobs and return the rows written to each.  Small tables no longer wait
+    for a large one; a failure is raised once the running writes finish."""
+    for layer in {layer for layer, _ in tables}:
+        lake.ensure_layer(spark, layer)
 
     def write(item):
-        name, df = item
+        (layer, name), df = item
         counted, obs = _count(df, name)
         lake.write_snapshot(counted, layer, name)
         rows = obs.get["rows"]
         log.info("%s %s: %d rows", layer, name, rows)
-        return name, rows
+        return (layer, name), rows
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
         return dict(pool.map(write, tables.items()))
 
 
+def write_tables(spark: SparkSession, lake: Lake, layer: str, tables: dict[str, DataFrame],
+                 parallel: int = 4) -> dict[str, int]:
+    """``write_many`` for tables of one layer."""
+    done = write_many(spark, lake, {(layer, n): df for n, df in tables.items()}, parallel)
+    return {name: rows for (_, name), rows in done.items()}
+
+
 def build_clean_layer(spark: SparkSession, data_dir: str, lake: Lake) -> Lake:
     """Write the four clean tables: states, cities, goals and students."""
     src = Inputs(spark, data_dir)
