@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from stratum.functions.columns import decode_json_object
 from stratum.sources.lake import RAW, Lake
@@ -138,6 +138,33 @@ def progress_report(spark: SparkSession, runs) -> DataFrame:
         rows, "run int, batch_id bigint, timestamp string, input_rows bigint, duration_ms bigint")
 
 
+class ProgressLog(StreamingQueryListener):
+    """Input rows per micro-batch of every query of the session, for
+    always-on queries whose ``recentProgress`` keeps only the latest
+    batches.  Register with ``spark.streams.addListener``."""
+
+    def __init__(self):
+        self.batches: dict[str, list[tuple[int, int]]] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.batches.setdefault(str(event.id), [])
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self.batches.setdefault(str(p.id), []).append((int(p.batchId), batch_input_rows(p)))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def input_rows(self, query: StreamingQuery) -> int:
+        """Input rows over every reported batch of ``query`` (each batch
+        once, even if reported twice)."""
+        return sum(dict(self.batches.get(str(query.id), [])).values())
+
+
 @dataclass
 class IngestRun:
     """Outcome of one drain of the landing folder."""

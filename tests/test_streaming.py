@@ -180,3 +180,29 @@ def test_exact_decoding_of_mistyped_fields(spark):
     b = rows["s9"]
     assert (b.yr, b.score, b.weight, b.event_ts) == (None, 700.0, 1.0, None)
     assert all(v is None for v in rows["none"])
+
+
+def test_always_on_ingest_with_progress_listener(spark):
+    import time
+    from stratum.streaming.ingest import ProgressLog, append_stream, read_landing
+    root, landing, lake = fresh(spark)
+    lake.ensure_layer(spark, RAW)
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        query = append_stream(read_landing(spark, landing), lake.table_name(RAW, "live"),
+                              f"{root}/ckpt", every="1 second")
+        try:
+            land(landing, "w1.json", event("a"), event("b"))
+            query.processAllAvailable()
+            land(landing, "w2.json", event("c"), "", "{oops")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        deadline = time.time() + 10
+        while log.input_rows(query) < 4 and time.time() < deadline:
+            time.sleep(0.2)  # listener events arrive asynchronously
+        assert log.input_rows(query) == 4
+        assert lake.read(spark, RAW, "live").count() == 4
+    finally:
+        spark.streams.removeListener(log)
