@@ -25,8 +25,9 @@ EXACT_WEIGHT = "decimal(38,18)"
 
 
 def rate_parts(students: DataFrame, by: Sequence[str], passed: str = "passed",
-               weight: str = "weight") -> DataFrame:
-    """Additive parts of the literacy rate per ``by`` group (NULLs group)."""
+               weight: str = "weight", extra: Sequence[Column] = ()) -> DataFrame:
+    """Additive parts of the literacy rate per ``by`` group (NULLs group),
+    plus any ``extra`` aggregates computed in the same pass."""
     p, w = F.col(passed), F.col(weight).cast(EXACT_WEIGHT)
     zero = F.lit(0).cast(EXACT_WEIGHT)
     return students.groupBy(*by).agg(
@@ -34,6 +35,7 @@ def rate_parts(students: DataFrame, by: Sequence[str], passed: str = "passed",
         F.count_if(p).alias("passed"),
         F.sum(w).alias("w_all"),
         F.coalesce(F.sum(F.when(p, w).otherwise(zero)), zero).alias("w_passed"),
+        *extra,
     )
 
 
@@ -47,11 +49,12 @@ def rollup_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def rates_from_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+def rates_from_parts(parts: DataFrame, by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``rate`` = 100 * passed / students and ``weighted_rate`` = 100 * (weight
-    of passed rows / weight of all rows), NULL when no row has a weight."""
+    of passed rows / weight of all rows), NULL when no row has a weight;
+    ``keep`` names further part columns to carry along."""
     return parts.select(
-        *by, "students", "passed",
+        *by, "students", "passed", *keep,
         safe_ratio(F.col("passed").cast("double"), F.col("students").cast("double"), 100.0)
         .alias("rate"),
         # Ratio first, then scale: a group where every weighted row passed

@@ -252,6 +252,11 @@ def national_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.national_rates(_students(spark, data_dir))
 
 
+def city_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals of each city-year rate and a small-sample flag."""
+    return L.city_rate_intervals(_students(spark, data_dir))
+
+
 def school_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Literacy indicator per school and year."""
     return L.school_rates(_students(spark, data_dir))

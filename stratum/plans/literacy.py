@@ -194,6 +194,38 @@ def national_rates(students: DataFrame) -> DataFrame:
     return metrics.rates_from_parts(parts, ["yr"])
 
 
+def wilson_bounds(p: Column, n: Column, z: float = 1.96) -> tuple[Column, Column]:
+    """Wilson score interval of a proportion ``p`` (0-1) over ``n`` trials,
+    as percentages; NULL when ``n`` is NULL or not positive."""
+    z2 = z * z
+    denom = F.lit(1.0) + F.lit(z2) / n
+    center = (p + F.lit(z2) / (F.lit(2.0) * n)) / denom
+    half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + F.lit(z2) / (F.lit(4.0) * n * n)) / denom
+    ok = n.isNotNull() & (n > 0) & p.isNotNull()
+    return (F.when(ok, F.lit(100.0) * (center - half)), F.when(ok, F.lit(100.0) * (center + half)))
+
+
+def city_rate_intervals(students: DataFrame, min_effective: float = 30.0) -> DataFrame:
+    """95% Wilson intervals of each city-year rate.  The weighted rate uses
+    Kish's effective sample size (sum of weights squared over the sum of
+    squared weights), so a rate carried by a few heavy weights gets a wide
+    interval; ``small_sample`` flags an effective size under
+    ``min_effective``."""
+    w = F.col("weight")
+    parts = metrics.rate_parts(students, ["city_id", "yr"], extra=[F.sum(w * w).alias("w2")])
+    rates = metrics.rates_from_parts(parts, ["city_id", "yr"], keep=["w_all", "w2"])
+    n = F.col("students").cast("double")
+    n_eff = F.try_divide(F.col("w_all").cast("double") * F.col("w_all").cast("double"), F.col("w2"))
+    lo, hi = wilson_bounds(F.col("passed") / n, n)
+    wlo, whi = wilson_bounds(F.col("weighted_rate") / F.lit(100.0), F.col("effective_n"))
+    return (rates.withColumn("effective_n", n_eff)
+            .select("city_id", "yr", "students", "passed", "rate", lo.alias("rate_low"),
+                    hi.alias("rate_high"), "weighted_rate", "effective_n",
+                    wlo.alias("weighted_low"), whi.alias("weighted_high"),
+                    (F.coalesce(F.col("effective_n"), F.lit(0.0)) < min_effective)
+                    .alias("small_sample")))
+
+
 def school_rates(students: DataFrame) -> DataFrame:
     """Plain and weighted literacy rate per school and year (NULL school one
     group), for targeting support below the city level."""

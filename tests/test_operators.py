@@ -268,3 +268,13 @@ def test_coerce_lenient_and_strict(spark):
     assert [(r.s, r.n) for r in lenient] == [(12.5, 7), (None, 8)]
     strict = clean.coerce(df.limit(1), {"s": "double"}, strict=True).first()
     assert strict.s == 12.5
+
+
+def test_wilson_interval_known_values(spark):
+    df = spark.createDataFrame([(0.5, 100.0), (0.0, 10.0), (1.0, 1.0), (0.3, None)], "p double, n double")
+    lo, hi = L.wilson_bounds(F.col("p"), F.col("n"))
+    got = df.select(lo.alias("lo"), hi.alias("hi")).collect()
+    assert math.isclose(got[0].lo, 40.383, abs_tol=1e-3) and math.isclose(got[0].hi, 59.617, abs_tol=1e-3)
+    assert got[1].lo == 0.0 and math.isclose(got[1].hi, 27.754, abs_tol=1e-3)
+    assert math.isclose(got[2].hi, 100.0) and math.isclose(got[2].lo, 20.654, abs_tol=1e-3)
+    assert got[3].lo is None and got[3].hi is None
