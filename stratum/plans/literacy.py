@@ -202,7 +202,10 @@ def wilson_bounds(p: Column, n: Column, z: float = 1.96) -> tuple[Column, Column
     center = (p + F.lit(z2) / (F.lit(2.0) * n)) / denom
     half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + F.lit(z2) / (F.lit(4.0) * n * n)) / denom
     ok = n.isNotNull() & (n > 0) & p.isNotNull()
-    return (F.when(ok, F.lit(100.0) * (center - half)), F.when(ok, F.lit(100.0) * (center + half)))
+    # The bounds lie in [0, 1]; clamping only removes rounding noise at the ends.
+    low = F.greatest(F.lit(0.0), F.lit(100.0) * (center - half))
+    high = F.least(F.lit(100.0), F.lit(100.0) * (center + half))
+    return F.when(ok, low), F.when(ok, high)
 
 
 def city_rate_intervals(students: DataFrame, min_effective: float = 30.0) -> DataFrame:

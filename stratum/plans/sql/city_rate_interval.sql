@@ -29,10 +29,10 @@ parts AS (
     FROM parts
 )
 SELECT city_id, yr, students, passed, rate,
-       CASE WHEN n > 0 AND (p) IS NOT NULL THEN 100.0 * (((p) + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (2.0 * n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / n) - CAST(1.96 AS DOUBLE) * sqrt((p) * (1.0 - (p)) / n + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (4.0 * n * n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / n)) END AS rate_low,
-       CASE WHEN n > 0 AND (p) IS NOT NULL THEN 100.0 * (((p) + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (2.0 * n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / n) + CAST(1.96 AS DOUBLE) * sqrt((p) * (1.0 - (p)) / n + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (4.0 * n * n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / n)) END AS rate_high,
+       CASE WHEN n > 0 AND (p) IS NOT NULL THEN greatest(0.0, 100.0 * (((p) + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (2.0 * n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / n) - CAST(1.96 AS DOUBLE) * sqrt((p) * (1.0 - (p)) / n + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (4.0 * n * n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / n))) END AS rate_low,
+       CASE WHEN n > 0 AND (p) IS NOT NULL THEN least(100.0, 100.0 * (((p) + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (2.0 * n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / n) + CAST(1.96 AS DOUBLE) * sqrt((p) * (1.0 - (p)) / n + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (4.0 * n * n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / n))) END AS rate_high,
        weighted_rate, effective_n,
-       CASE WHEN effective_n > 0 AND (pw) IS NOT NULL THEN 100.0 * (((pw) + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (2.0 * effective_n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / effective_n) - CAST(1.96 AS DOUBLE) * sqrt((pw) * (1.0 - (pw)) / effective_n + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (4.0 * effective_n * effective_n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / effective_n)) END AS weighted_low,
-       CASE WHEN effective_n > 0 AND (pw) IS NOT NULL THEN 100.0 * (((pw) + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (2.0 * effective_n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / effective_n) + CAST(1.96 AS DOUBLE) * sqrt((pw) * (1.0 - (pw)) / effective_n + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (4.0 * effective_n * effective_n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / effective_n)) END AS weighted_high,
+       CASE WHEN effective_n > 0 AND (pw) IS NOT NULL THEN greatest(0.0, 100.0 * (((pw) + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (2.0 * effective_n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / effective_n) - CAST(1.96 AS DOUBLE) * sqrt((pw) * (1.0 - (pw)) / effective_n + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (4.0 * effective_n * effective_n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / effective_n))) END AS weighted_low,
+       CASE WHEN effective_n > 0 AND (pw) IS NOT NULL THEN least(100.0, 100.0 * (((pw) + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (2.0 * effective_n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / effective_n) + CAST(1.96 AS DOUBLE) * sqrt((pw) * (1.0 - (pw)) / effective_n + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / (4.0 * effective_n * effective_n)) / (1.0 + (CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE)) / effective_n))) END AS weighted_high,
        coalesce(effective_n, 0.0) < 30 AS small_sample
 FROM x
