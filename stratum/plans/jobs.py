@@ -453,13 +453,23 @@ def layer_key_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_retake_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student-years with more than one raw result, before deduplication."""
-    raw = Inputs(spark, data_dir).assessments.withColumn("s", parse_number("score"))
-    grouped = raw.groupBy("student_id", "yr").agg(
+    """Student-years with more than one raw result, before deduplication.
+
+    Keys with two or more rows are found first (partial aggregation over two
+    narrow columns); only their rows go through the distinct counts, so most
+    of the table is shuffled once, narrowly.
+    """
+    raw = Inputs(spark, data_dir).assessments.select(
+        "student_id", "yr", "city_id", parse_number("score").alias("s")).alias("r")
+    multi = (raw.groupBy("student_id", "yr").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= 2).select("student_id", "yr").alias("m"))
+    on = (F.col("r.student_id").eqNullSafe(F.col("m.student_id"))
+          & (F.col("r.yr") == F.col("m.yr")))
+    repeated = raw.join(multi, on, "left_semi")
+    return repeated.groupBy("student_id", "yr").agg(
         F.count(F.lit(1)).alias("rows"), F.count("s").alias("scored_rows"),
         F.count_distinct("s").alias("distinct_scores"), F.min("s").alias("min_score"),
         F.max("s").alias("max_score"), F.count_distinct("city_id").alias("cities"))
-    return grouped.where(F.col("rows") >= 2)
 
 
 def city_volume_skew(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
