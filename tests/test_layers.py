@@ -55,3 +55,35 @@ def test_fixed_load_time(spark):
                          at="2025-01-01 00:00:00")
     t = lake.read(spark, RAW, "national_goals").select("_ingested_at").distinct().collect()
     assert [str(r[0]) for r in t] == ["2025-01-01 00:00:00"]
+
+
+def _folder_with_empty(spark, empty: str) -> str:
+    """A copy of the smallest table set in which ``empty`` has no rows."""
+    import tempfile
+    from stratum.sources.inputs import RAW_INPUTS
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW_INPUTS:
+        df = read_input(spark, data_dir("sf0.001"), name)
+        (df.limit(0) if name == empty else df).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_city_sample_fails_without_ids(spark):
+    import pytest
+    folder = _folder_with_empty(spark, "city_indicators")
+    with pytest.raises(ValueError):
+        jobs.city_id_sample(spark, folder)
+
+
+def test_refresh_fails_on_empty_source_before_writing(spark):
+    import os
+    import tempfile
+    import pytest
+    from stratum.plans.refresh import refresh
+    folder = _folder_with_empty(spark, "assessments")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{scratch}/landing")
+    lake = Lake.for_run(spark)
+    with pytest.raises(ValueError, match="assessments"):
+        refresh(spark, folder, f"{scratch}/landing", lake, f"{scratch}/ckpt")
+    assert not lake.exists(spark, RAW, "state_indicators")
