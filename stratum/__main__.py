@@ -21,7 +21,7 @@ def available_jobs() -> dict:
     return {n: f for n, f in inspect.getmembers(jobs, inspect.isfunction)
             if f.__module__ == jobs.__name__ and not n.startswith("_")
             and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
-            and len(inspect.signature(f).parameters) == 2}
+            and set(list(inspect.signature(f).parameters)[2:]) <= {"lake"}}
 
 
 def main(argv=None) -> int:
@@ -34,6 +34,7 @@ def main(argv=None) -> int:
     job.add_argument("--data", required=True)
     job.add_argument("--out", help="write the result as Parquet here")
     job.add_argument("--show", type=int, default=20)
+    job.add_argument("--lake", help="publish into this stable lake namespace (reruns replace)")
     ref = sub.add_parser("refresh", help="raw load, stream drain, clean and analytical layers")
     ref.add_argument("--data", required=True)
     ref.add_argument("--landing", required=True)
@@ -43,7 +44,12 @@ def main(argv=None) -> int:
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session("stratum", master=args.master, conf=conf)
     if args.command == "job":
-        df = available_jobs()[args.name](spark, args.data)
+        fn = available_jobs()[args.name]
+        if args.lake and "lake" in inspect.signature(fn).parameters:
+            from stratum.sources.lake import Lake
+            df = fn(spark, args.data, lake=Lake.from_session(spark, args.lake))
+        else:
+            df = fn(spark, args.data)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:

@@ -2,8 +2,10 @@
 
 Every job takes a session and the folder holding the input tables and
 returns a DataFrame.  Jobs that publish a table write it into a ``Lake``
-below ``spark.checkpoint.dir`` (a fresh namespace per call unless one is
-passed in) and return a scan of what was written.
+below ``spark.checkpoint.dir`` and return a scan of what was written.  By
+default each call gets a namespace of its own, so a job never replaces files
+it did not write; pass ``lake=Lake.from_session(spark)`` (or any ``Lake``)
+to publish into a stable lake, where a rerun replaces the snapshots.
 """
 
 from __future__ import annotations
@@ -66,9 +68,9 @@ def ingest_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = None
     return spark.createDataFrame(report, "table_name string, rows bigint, source_table string")
 
 
-def bronze_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_batch_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Copy the eight batch sources into the raw layer with lineage; rows per table."""
-    return ingest_manifest(spark, data_dir)
+    return ingest_manifest(spark, data_dir, lake)
 
 
 def bronze_ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,30 +150,30 @@ def _write_and_read(spark, lake, layer, name, df) -> DataFrame:
     return lake.read(spark, layer, name)
 
 
-def silver_states_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_states_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean state indicators: one row per key, enriched with official name and region."""
     src = Inputs(spark, data_dir)
-    return _write_and_read(spark, Lake.for_run(spark), CLEAN, "states",
+    return _write_and_read(spark, _lake(spark, lake), CLEAN, "states",
                            L.clean_states(src.state_indicators, src.state_directory))
 
 
-def silver_cities_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_cities_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean city indicators: one row per key, enriched with name, state and region."""
     src = Inputs(spark, data_dir)
-    return _write_and_read(spark, Lake.for_run(spark), CLEAN, "cities",
+    return _write_and_read(spark, _lake(spark, lake), CLEAN, "cities",
                            L.clean_cities(src.city_indicators, src.city_directory))
 
 
-def silver_goals_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_goals_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The long goals table: seven goal years per wide row, scope-tagged, exact repeats removed."""
     src = Inputs(spark, data_dir)
-    return _write_and_read(spark, Lake.for_run(spark), CLEAN, "goals",
+    return _write_and_read(spark, _lake(spark, lake), CLEAN, "goals",
                            L.long_goals(src.national_goals, src.state_goals, src.city_goals))
 
 
-def silver_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_load_counts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rows of each clean table, counted from the written tables after a build."""
-    lake = build_clean_layer(spark, data_dir, Lake.for_run(spark))
+    lake = build_clean_layer(spark, data_dir, _lake(spark, lake))
     return quality.row_counts({n: lake.read(spark, CLEAN, n)
                                for n in ("states", "cities", "goals", "students")})
 
@@ -193,9 +195,9 @@ def quality_report(spark: SparkSession, lake: Lake, city_directory: DataFrame) -
         for c, tb, v in checks])
 
 
-def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quality_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the clean layer, then report its four quality checks."""
-    lake = build_clean_layer(spark, data_dir, Lake.for_run(spark))
+    lake = build_clean_layer(spark, data_dir, _lake(spark, lake))
     return quality_report(spark, lake, Inputs(spark, data_dir).city_directory)
 
 
@@ -212,12 +214,12 @@ def students_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("raw_rows") - F.col("clean_rows") - F.col("no_score_rows")).alias("repeat_rows"))
 
 
-def score_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_parse_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Raw results whose score text is present but not a number, kept for follow-up."""
     raw = Inputs(spark, data_dir).assessments
     rejected = raw.where(F.col("score").isNotNull() & parse_number("score").isNull()).select(
         "student_id", "yr", "city_id", F.col("score").alias("score_text"))
-    return _write_and_read(spark, Lake.for_run(spark), CLEAN, "students_rejected", rejected)
+    return _write_and_read(spark, _lake(spark, lake), CLEAN, "students_rejected", rejected)
 
 
 # ------------------------------------------------------ analytical layer
@@ -226,9 +228,9 @@ def _students(spark, data_dir) -> DataFrame:
     return L.clean_students(Inputs(spark, data_dir).assessments)
 
 
-def city_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_pass_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the city literacy indicator (plain and weighted) to the analytical layer."""
-    return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_rates",
+    return _write_and_read(spark, _lake(spark, lake), GOLD, "city_rates",
                            L.city_rates(_students(spark, data_dir)))
 
 
@@ -298,9 +300,9 @@ def _city_gaps(spark, data_dir) -> DataFrame:
     return L.city_goal_gap(L.city_rates(_students(spark, data_dir)), src.city_goals)
 
 
-def goal_vs_actual_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_vs_actual_city(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish each city-year weighted rate against its municipal goal (gap, met)."""
-    return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_goal_gap",
+    return _write_and_read(spark, _lake(spark, lake), GOLD, "city_goal_gap",
                            _city_gaps(spark, data_dir))
 
 
@@ -510,20 +512,20 @@ def event_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- products
 
-def gold_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dashboard_extract(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish one wide dashboard row per city and year."""
     from stratum.plans import gold
     src = Inputs(spark, data_dir)
-    return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_dashboard",
+    return _write_and_read(spark, _lake(spark, lake), GOLD, "city_dashboard",
                            gold.dashboard(_students(spark, data_dir), src.city_goals,
                                           src.city_directory, src.state_directory))
 
 
-def goal_miss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_miss_risk_model(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Train a goal-miss model on judged city-years and publish every city-year's risk."""
     from stratum.plans import gold
     src = Inputs(spark, data_dir)
     scores, auc = gold.goal_miss_risk(_students(spark, data_dir), src.city_goals,
                                       src.city_indicators)
     log.info("goal-miss risk model: held-out area under ROC %.3f", auc)
-    return _write_and_read(spark, Lake.for_run(spark), GOLD, "city_goal_risk", scores)
+    return _write_and_read(spark, _lake(spark, lake), GOLD, "city_goal_risk", scores)
