@@ -22,6 +22,9 @@ PARTS = ("students", "passed", "w_all", "w_passed")
 # in which partial aggregates meet, so results are the same for any
 # partitioning and equal rates tie exactly.
 EXACT_WEIGHT = "decimal(38,18)"
+# Scores and weights as exact decimals for sums of products (six places are
+# exact for values given with up to six decimals).
+EXACT_VALUE = "decimal(18,6)"
 
 
 def rate_parts(students: DataFrame, by: Sequence[str], passed: str = "passed",
@@ -82,13 +85,19 @@ def assign(parts: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
 
 def weighted_mean(students: DataFrame, by: Sequence[str], value: str = "score",
                   weight: str = "weight") -> DataFrame:
-    """Plain and weight-weighted mean of ``value`` per group."""
-    v, w = F.col(value), F.col(weight)
-    return students.groupBy(*by).agg(
+    """Plain and weight-weighted mean of ``value`` per group.  Sums are exact
+    decimals, so the means do not depend on partitioning."""
+    v, w = F.col(value).cast(EXACT_VALUE), F.col(weight).cast(EXACT_VALUE)
+    agg = students.groupBy(*by).agg(
         F.count(F.lit(1)).alias("students"),
-        F.avg(v).alias(f"mean_{value}"),
-        F.try_divide(F.sum(w * v), F.sum(F.when(v.isNotNull(), w))).alias(f"weighted_mean_{value}"),
-    )
+        F.sum(v).alias("__sv"), F.count(v).alias("__nv"),
+        F.sum(w * v).alias("__swv"), F.sum(F.when(v.isNotNull(), w)).alias("__sw"))
+    return agg.select(
+        *by, "students",
+        F.try_divide(F.col("__sv").cast("double"), F.col("__nv").cast("double"))
+        .alias(f"mean_{value}"),
+        F.try_divide(F.col("__swv").cast("double"), F.col("__sw").cast("double"))
+        .alias(f"weighted_mean_{value}"))
 
 
 def previous_change(df: DataFrame, entity: Sequence[str], time: str,

@@ -214,8 +214,9 @@ def city_rate_intervals(students: DataFrame, min_effective: float = 30.0) -> Dat
     squared weights), so a rate carried by a few heavy weights gets a wide
     interval; ``small_sample`` flags an effective size under
     ``min_effective``."""
-    w = F.col("weight")
-    parts = metrics.rate_parts(students, ["city_id", "yr"], extra=[F.sum(w * w).alias("w2")])
+    w = F.col("weight").cast(metrics.EXACT_VALUE)
+    parts = metrics.rate_parts(students, ["city_id", "yr"],
+                               extra=[F.sum(w * w).cast("double").alias("w2")])
     rates = metrics.rates_from_parts(parts, ["city_id", "yr"], keep=["w_all", "w2"])
     n = F.col("students").cast("double")
     n_eff = F.try_divide(F.col("w_all").cast("double") * F.col("w_all").cast("double"), F.col("w2"))

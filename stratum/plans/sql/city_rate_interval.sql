@@ -21,7 +21,8 @@ parts AS (
            100.0 * count(*) FILTER (WHERE passed) / count(*) AS rate,
            100.0 * (CAST(CAST(sum(CASE WHEN passed THEN wd ELSE 0 END) AS VARCHAR) AS DOUBLE)
                     / CAST(CAST(sum(wd) AS VARCHAR) AS DOUBLE)) AS weighted_rate,
-           CAST(CAST(sum(wd) AS VARCHAR) AS DOUBLE) AS w_all, sum(weight * weight) AS w2
+           CAST(CAST(sum(wd) AS VARCHAR) AS DOUBLE) AS w_all,
+           CAST(CAST(sum(CAST(CAST(weight AS VARCHAR) AS DECIMAL(18, 6)) * CAST(CAST(weight AS VARCHAR) AS DECIMAL(18, 6))) AS VARCHAR) AS DOUBLE) AS w2
     FROM students GROUP BY city_id, yr
 ), x AS (
     SELECT *, CAST(students AS DOUBLE) AS n, passed / CAST(students AS DOUBLE) AS p,

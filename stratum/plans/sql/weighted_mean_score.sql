@@ -15,6 +15,14 @@ WITH scored AS (
         ORDER BY weight DESC NULLS LAST, score DESC, city_id ASC NULLS LAST,
                  school_id ASC NULLS LAST, network ASC NULLS LAST) = 1
 )
-SELECT city_id, yr, count(*) AS students, avg(score) AS mean_score,
-       sum(weight * score) / sum(CASE WHEN score IS NOT NULL THEN weight END) AS weighted_mean_score
-FROM students GROUP BY city_id, yr
+-- Exact sums: each value as DECIMAL(18, 6) of its shortest decimal text.
+, dec AS (
+    SELECT city_id, yr, CAST(CAST(score AS VARCHAR) AS DECIMAL(18, 6)) AS sd,
+           CAST(CAST(weight AS VARCHAR) AS DECIMAL(18, 6)) AS wd6
+    FROM students
+)
+SELECT city_id, yr, count(*) AS students,
+       CAST(CAST(sum(sd) AS VARCHAR) AS DOUBLE) / CAST(count(sd) AS DOUBLE) AS mean_score,
+       CAST(CAST(sum(wd6 * sd) AS VARCHAR) AS DOUBLE)
+           / CAST(CAST(sum(CASE WHEN sd IS NOT NULL THEN wd6 END) AS VARCHAR) AS DOUBLE) AS weighted_mean_score
+FROM dec GROUP BY city_id, yr
