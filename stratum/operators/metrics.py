@@ -155,13 +155,30 @@ def competition_rank(df: DataFrame, group: Sequence[str], value: str,
               .withColumn(size, F.count(F.lit(1)).over(Window.partitionBy(*group))))
 
 
-def linear_trend(df: DataFrame, entity: Sequence[str], x: str, y: str) -> DataFrame:
-    """Ordinary least-squares line of ``y`` on ``x`` per entity, over rows
-    with both set, for entities with at least two distinct ``x``."""
+def linear_trend(df: DataFrame, entity: Sequence[str], x: str, y: str,
+                 origin: int = 2000) -> DataFrame:
+    """Ordinary least-squares line of ``y`` on integer ``x`` per entity, over
+    rows with both set, for entities with at least two distinct ``x``.
+
+    The sums are exact: ``x`` is centred on ``origin`` (small integers), and
+    ``y`` and ``x * y`` are summed as decimals; the closed-form slope and
+    intercept are then evaluated once in double precision.  The fit is
+    therefore the same for any partitioning or row order.
+    """
     pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    fit = pts.groupBy(*entity).agg(
+    xc = (F.col(x) - F.lit(origin)).cast("decimal(3,0)")
+    yd = F.col(y).cast("decimal(24,17)")
+    sums = pts.groupBy(*entity).agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
         F.count_distinct(x).cast("int").alias("years_used"),
-        F.regr_slope(F.col(y), F.col(x)).alias("slope"),
-        F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
-    )
-    return fit.where(F.col("years_used") >= 2)
+        F.sum(xc.cast("bigint")).cast("double").alias("sx"),
+        F.sum((xc * xc).cast("bigint")).cast("double").alias("sxx"),
+        F.sum(yd).cast("double").alias("sy"),
+        F.sum(yd * xc).cast("double").alias("sxy"))
+    n, sx, sxx, sy, sxy = (F.col(c) for c in ("n", "sx", "sxx", "sy", "sxy"))
+    slope = F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx)
+    centred_intercept = (sy - F.col("slope") * sx) / n
+    return (sums.where(F.col("years_used") >= 2)
+                .withColumn("slope", slope)
+                .withColumn("intercept", centred_intercept - F.col("slope") * F.lit(float(origin)))
+                .select(*entity, "years_used", "slope", "intercept"))
