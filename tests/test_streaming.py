@@ -206,3 +206,14 @@ def test_always_on_ingest_with_progress_listener(spark):
         assert lake.read(spark, RAW, "live").count() == 4
     finally:
         spark.streams.removeListener(log)
+
+
+def test_distinct_events_within_a_window(spark):
+    root, landing, lake = fresh(spark)
+    lake.ensure_layer(spark, RAW)
+    table = lake.table_name(RAW, "recent_distinct")
+    land(landing, "r1.json", event("a"), event("a"), event("b", ts="bad"), event("b", ts="bad"))
+    drain(stateful.distinct_events(spark, landing, table, f"{root}/ckpt", within="2 days"))
+    rows = sorted((r.student_id, r.event_ts) for r in lake.read(spark, RAW, "recent_distinct").collect())
+    # repeats with a readable event time collapse; untimed ones pass through
+    assert rows == [("a", "2025-03-01T10:00:00+00:00"), ("b", "bad"), ("b", "bad")]
