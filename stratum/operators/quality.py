@@ -11,14 +11,6 @@ from pyspark.sql import functions as F
 from stratum.operators.combine import union_aligned
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def row_counts(frames: Mapping[str, DataFrame], name: str = "table_name",
                rows: str = "rows") -> DataFrame:
     """Rows of every frame, one row per frame, computed in one job."""

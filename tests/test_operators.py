@@ -278,3 +278,10 @@ def test_wilson_interval_known_values(spark):
     assert got[1].lo == 0.0 and math.isclose(got[1].hi, 27.754, abs_tol=1e-3)
     assert math.isclose(got[2].hi, 100.0) and math.isclose(got[2].lo, 20.654, abs_tol=1e-3)
     assert got[3].lo is None and got[3].hi is None
+
+
+def test_reconcile_counts_rows(spark):
+    before = spark.createDataFrame([(i,) for i in range(7)], "a int")
+    after = before.where("a % 2 = 0")
+    r = quality.reconcile(before, after).first()
+    assert (r.rows_before, r.rows_after, r.discarded) == (7, 4, 3)
