@@ -109,3 +109,14 @@ def test_unpivot_gives_seven_rows_per_input_row(spark, rows):
     long = L.unpivot_goals(wide, []).collect()
     assert len(long) == 7 * len(rows)
     assert sum(r.goal_pct is None for r in long) == sum(v is None for r in rows for v in r[3:])
+
+
+def test_sketches_are_built_before_the_directory_join(spark):
+    src = jobs.Inputs(spark, data_dir("sf0.001"))
+    for df in (L.approx_quantiles(L.clean_students(src.assessments), src.city_directory),
+               L.approx_distinct_students(src.assessments, src.city_directory)):
+        plan = physical(df)
+        join_at = plan.index("Join")
+        below = plan[join_at:]
+        # the students side reaches the join as per-(city, yr) sketches
+        assert "kll_sketch_agg" in below or "hll_sketch_agg" in below
