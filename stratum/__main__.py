@@ -21,7 +21,8 @@ def available_jobs() -> dict:
     return {n: f for n, f in inspect.getmembers(jobs, inspect.isfunction)
             if f.__module__ == jobs.__name__ and not n.startswith("_")
             and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
-            and set(list(inspect.signature(f).parameters)[2:]) <= {"lake"}}
+            and all(p.name == "lake" and p.default is None
+                    for p in list(inspect.signature(f).parameters.values())[2:])}
 
 
 def main(argv=None) -> int:
