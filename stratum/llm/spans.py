@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -70,7 +71,7 @@ def byte_view(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def pieces(batch: pa.RecordBatch | pa.Table, column: str, size: int = 2_000_000) -> Iterator:
     """Consecutive slices of a batch with about ``size`` bytes of text each, or one longer row."""
-    lengths = pa.compute.binary_length(batch.column(column)).fill_null(0)
+    lengths = pc.binary_length(batch.column(column)).fill_null(0)
     ends = np.cumsum(lengths.to_numpy(zero_copy_only=False)) if len(lengths) else np.zeros(0)
     start = 0
     while start < len(ends):
