@@ -123,3 +123,12 @@ def gram_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray
         total = total * _BASE + words[k:len(words) - n + 1 + k]
     whole = rows[:len(total)] == rows[n - 1:]
     return mix(total[whole]), rows[:len(total)][whole]
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and how often each occurs."""
+    if not len(values):
+        return values, np.zeros(0, np.int64)
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[first], np.diff(np.append(first, len(values)))
