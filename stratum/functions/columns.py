@@ -13,12 +13,12 @@ from pyspark.sql import types as T
 # A decimal numeric literal: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  '612', '612.4', '1e3' match;
 # 'n/a', '', '743,2', '-', 'NaN' do not.
-NUMERIC_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ISO-8601 date-time with an explicit UTC offset, e.g.
-# 2025-03-01T03:28:36.494595+00:00 or 2025-03-01T03:28:36-03:00.
-ISO_WITH_OFFSET = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                   r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$")
+# 2025-03-01T03:28:36.494595+00:00, 2025-03-01T03:28-03 or 2025-03-01T03:28:36Z.
+ISO_WITH_OFFSET = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+                   r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z")
 
 
 def col_(c: str | Column) -> Column:
@@ -56,7 +56,10 @@ def iso_offset_timestamp(text: str | Column) -> Column:
     """Parse ISO-8601 text carrying a UTC offset into a timestamp; other text
     gives NULL."""
     t = col_(text)
-    return F.when(t.rlike(ISO_WITH_OFFSET), F.try_to_timestamp(t))
+    full = F.regexp_replace(t, r"(T[0-9]{2}:[0-9]{2})([Z+-])", "$1:00$2")
+    full = F.regexp_replace(full, r"([+-][0-9]{2})([0-9]{2})\z", "$1:$2")
+    full = F.regexp_replace(full, r"(:[0-9.]+[+-][0-9]{2})\z", "$1:00")
+    return F.when(t.rlike(ISO_WITH_OFFSET), F.try_to_timestamp(full))
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -65,17 +68,38 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def non_blank_lines(text: str | Column) -> Column:
-    """The lines of ``text`` (split on line feeds) that hold more than blanks."""
-    return F.filter(F.split(col_(text), "\n"), lambda x: F.trim(x) != "")
+    """The lines of ``text`` (split on line feeds) that hold more than white space."""
+    return F.filter(F.split(col_(text), "\n"), has_text)
+
+
+def has_text(line: str | Column) -> Column:
+    """Whether a line holds anything but white space."""
+    return col_(line).rlike(r"\S")
+
+
+def parse_json_object(line: str | Column) -> Column:
+    """A line as a VARIANT value when it is exactly one JSON object, else NULL.
+
+    The parser stops after a value and ignores what follows, so the line is
+    read as the first element of an array that must end in a known second one:
+    trailing text, several objects and single-quoted names are no objects, nor
+    is an object that repeats a name.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), col_(line), F.lit(",1]")))
+    value = F.try_variant_get(both, "$[0]", "variant")
+    sound = (F.schema_of_variant(value).startswith("OBJECT")
+             & (F.try_variant_get(both, "$[1]", "string") == "1")
+             & F.try_variant_get(both, "$[2]", "variant").isNull())
+    return F.when(sound, value)
 
 
 def json_object_keys(line: str | Column) -> Column:
     """Top-level keys of a JSON object; NULL when the text is not one."""
-    return F.json_object_keys(col_(line))
+    return F.when(is_json_object(line), F.json_object_keys(col_(line)))
 
 
 def is_json_object(line: str | Column) -> Column:
-    return json_object_keys(line).isNotNull()
+    return parse_json_object(line).isNotNull()
 
 
 def safe_ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
@@ -101,8 +125,8 @@ def decode_json_object(line: str | Column, schema: T.StructType) -> list[Column]
     numbers, double fields any number); a line that is not a JSON object
     gives NULL in every field.  The line is parsed once into a VARIANT.
     """
-    v = F.try_parse_json(col_(line))
-    obj = F.schema_of_variant(v).startswith("OBJECT")
+    v = parse_json_object(line)
+    obj = v.isNotNull()
     out = []
     for f in schema.fields:
         t = json_field_type(v, f.name)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.columns import iso_offset_timestamp, non_blank_lines, utc_date
+from stratum.functions.columns import (is_json_object, iso_offset_timestamp, json_object_keys,
+                                       non_blank_lines, utc_date)
 
 # The seven fields the event stream declares.
 EVENT_FIELDS = ("student_id", "city_id", "yr", "network", "score", "weight", "event_ts")
@@ -32,7 +33,7 @@ def file_audit(files: DataFrame, name: str = "file_name", landed: str = "landed_
     per_file = files.select(
         name, landed, F.sha2(F.col(body), 256).alias("__digest"),
         F.size(lines).cast("bigint").alias("lines"),
-        F.size(F.filter(lines, lambda x: F.json_object_keys(x).isNull())).cast("bigint")
+        F.size(F.filter(lines, lambda x: ~is_json_object(x))).cast("bigint")
         .alias("bad_lines"))
     same = per_file.groupBy("__digest").agg(F.count(F.lit(1)).alias("same_body_files"))
     return per_file.join(same, on="__digest", how="left").select(
@@ -50,7 +51,7 @@ def arrival_lag(files: DataFrame, late_after_hours: float = 24.0, name: str = "f
     """
     def lag(line):
         ts = iso_offset_timestamp(F.get_json_object(line, "$.event_ts"))
-        return F.when(F.json_object_keys(line).isNotNull(),
+        return F.when(is_json_object(line),
                       F.unix_micros(F.col(landed)) - F.unix_micros(ts))
 
     lags = F.filter(F.transform(non_blank_lines(body), lag), lambda x: x.isNotNull())
@@ -72,7 +73,7 @@ def extra_fields(files: DataFrame, declared: Sequence[str] = EVENT_FIELDS,
     """Top-level event fields the declared schema does not name: events
     carrying each and distinct files holding such events."""
     keys = files.select(name, F.explode(non_blank_lines(body)).alias("line")).select(
-        name, F.explode(F.array_distinct(F.json_object_keys("line"))).alias("field"))
+        name, F.explode(F.array_distinct(json_object_keys("line"))).alias("field"))
     return (keys.where(~F.col("field").isin(list(declared)))
                 .groupBy("field").agg(F.count(F.lit(1)).alias("events"),
                                       F.count_distinct(name).alias("files")))

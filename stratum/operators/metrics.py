@@ -22,9 +22,6 @@ PARTS = ("students", "passed", "w_all", "w_passed")
 # in which partial aggregates meet, so results are the same for any
 # partitioning and equal rates tie exactly.
 EXACT_WEIGHT = "decimal(38,18)"
-# Scores and weights as exact decimals for sums of products (six places are
-# exact for values given with up to six decimals).
-EXACT_VALUE = "decimal(18,6)"
 
 
 def rate_parts(students: DataFrame, by: Sequence[str], passed: str = "passed",
@@ -85,9 +82,9 @@ def assign(parts: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
 
 def weighted_mean(students: DataFrame, by: Sequence[str], value: str = "score",
                   weight: str = "weight") -> DataFrame:
-    """Plain and weight-weighted mean of ``value`` per group.  Sums are exact
-    decimals, so the means do not depend on partitioning."""
-    v, w = F.col(value).cast(EXACT_VALUE), F.col(weight).cast(EXACT_VALUE)
+    """Plain and weight-weighted mean of ``value`` per group, in double
+    precision for values and weights of any size."""
+    v, w = F.col(value).cast("double"), F.col(weight).cast("double")
     agg = students.groupBy(*by).agg(
         F.count(F.lit(1)).alias("students"),
         F.sum(v).alias("__sv"), F.count(v).alias("__nv"),
@@ -166,7 +163,7 @@ def linear_trend(df: DataFrame, entity: Sequence[str], x: str, y: str,
     therefore the same for any partitioning or row order.
     """
     pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    xc = (F.col(x) - F.lit(origin)).cast("decimal(3,0)")
+    xc = (F.col(x) - F.lit(origin)).cast("decimal(10,0)")
     yd = F.col(y).cast("decimal(24,17)")
     sums = pts.groupBy(*entity).agg(
         F.count(F.lit(1)).cast("double").alias("n"),

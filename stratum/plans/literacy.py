@@ -214,7 +214,7 @@ def city_rate_intervals(students: DataFrame, min_effective: float = 30.0) -> Dat
     squared weights), so a rate carried by a few heavy weights gets a wide
     interval; ``small_sample`` flags an effective size under
     ``min_effective``."""
-    w = F.col("weight").cast(metrics.EXACT_VALUE)
+    w = F.col("weight").cast("double")
     parts = metrics.rate_parts(students, ["city_id", "yr"],
                                extra=[F.sum(w * w).cast("double").alias("w2")])
     rates = metrics.rates_from_parts(parts, ["city_id", "yr"], keep=["w_all", "w2"])
@@ -261,8 +261,10 @@ def mean_scores(students: DataFrame) -> DataFrame:
 
 def score_histogram(students: DataFrame, directory: DataFrame, width: int = 25) -> DataFrame:
     """Results and passes per (state_code, yr, band of ``width`` points)."""
-    banded = students.withColumn("bin_start",
-                                 (F.floor(F.col("score") / width) * width).cast("double"))
+    # Beyond 2^53 doubles are further apart than a band, so the score is its own start.
+    band = F.when(F.abs("score") < 2.0 ** 53, (F.floor(F.col("score") / width) * width)
+                  .cast("double")).otherwise(F.col("score"))
+    banded = students.withColumn("bin_start", band)
     per_city = banded.groupBy("city_id", "yr", "bin_start").agg(
         F.count(F.lit(1)).alias("students"), F.count_if("passed").alias("passed"))
     placed = metrics.assign(per_city, city_state(directory), "city_id")

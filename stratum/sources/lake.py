@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from stratum.session import work_root
 
@@ -53,6 +54,30 @@ class Lake:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.location(layer)}'")
         return db
 
+    def attach(self, spark: SparkSession, layer: str, name: str) -> None:
+        """Register a table that an earlier process stored, if the catalog lacks it.
+
+        A session's catalog may forget its tables when the process ends; the
+        files stay, so the table is declared again over its location.
+        """
+        full = self.table_name(layer, name)
+        if spark.catalog.tableExists(full):
+            return
+        try:
+            schema = spark.read.format(self.fmt).load(self.location(layer, name)).schema
+        except AnalysisException:  # nothing stored yet
+            return
+        if not schema.fields:
+            return
+        self.ensure_layer(spark, layer)
+        spark.catalog.createTable(full, path=self.location(layer, name), source=self.fmt)
+        if self._is_partitioned(spark, full):
+            spark.sql(f"MSCK REPAIR TABLE {full}")
+
+    @staticmethod
+    def _is_partitioned(spark: SparkSession, table: str) -> bool:
+        return any(c.isPartition for c in spark.catalog.listColumns(table))
+
     def write_snapshot(self, df: DataFrame, layer: str, name: str,
                        partition_by: list[str] | None = None) -> str:
         """Replace table ``name`` of ``layer`` with ``df``; return its full name."""
@@ -64,16 +89,21 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         # Static overwrite: the whole snapshot is replaced even when the
         # session default is dynamic partition overwrite.
-        writer.option("partitionOverwriteMode", "static").saveAsTable(full)
+        # The path is explicit, so a process whose catalog does not know the
+        # table yet replaces the stored one instead of refusing its location.
+        (writer.option("partitionOverwriteMode", "static")
+               .option("path", self.location(layer, name)).saveAsTable(full))
         return full
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         """Scan a table of the lake."""
         full = self.table_name(layer, name)
+        self.attach(spark, layer, name)
         spark.catalog.refreshTable(full)
         return spark.table(full)
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
+        self.attach(spark, layer, name)
         return spark.catalog.tableExists(self.table_name(layer, name))
 
     def row_count(self, spark: SparkSession, layer: str, name: str) -> int | None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from stratum.functions.columns import decode_json_object
+from stratum.functions.columns import decode_json_object, has_text
 from stratum.sources.lake import RAW, Lake
 
 # The declared seven-field event schema.  The file source reads every field
@@ -44,7 +44,7 @@ LINES_METRIC = "landed_lines"
 def decode_lines(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA,
                  line: str = "value") -> DataFrame:
     """One decoded row per non-blank line (see ``decode_json_object``)."""
-    text = lines.where(F.trim(F.col(line)) != "").select(F.col(line).alias("__line"))
+    text = lines.where(has_text(line)).select(F.col(line).alias("__line"))
     if text.isStreaming:
         # Non-blank lines per micro-batch, reported in the query's progress.
         text = text.observe(LINES_METRIC, F.count(F.lit(1)).alias("lines"))
@@ -78,26 +78,28 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
 
 def start_sink(sdf: DataFrame, table: str, checkpoint: str, every: str | None = None,
                fmt: str = "parquet", mode: str = "append",
-               query_name: str | None = None) -> StreamingQuery:
+               query_name: str | None = None, path: str | None = None) -> StreamingQuery:
     """Append a stream to a catalog table, position kept in ``checkpoint``.
 
     ``every`` is a processing-time trigger such as ``"10 seconds"`` for
     always-on ingestion; without it the query drains what is present and
-    stops.
+    stops.  ``path`` fixes where a new table keeps its files.
     """
     writer = (sdf.writeStream.format(fmt).outputMode(mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
+    if path:
+        writer = writer.option("path", path)
     return writer.toTable(table)
 
 
 def append_stream(sdf: DataFrame, table: str, checkpoint: str, every: str | None = None,
-                  fmt: str = "parquet") -> StreamingQuery:
+                  fmt: str = "parquet", path: str | None = None) -> StreamingQuery:
     """Append events, unchanged, to a table; the position is kept in
     ``checkpoint`` so a rerun resumes where the last one stopped."""
-    return start_sink(sdf, table, checkpoint, every, fmt=fmt, mode="append")
+    return start_sink(sdf, table, checkpoint, every, fmt=fmt, mode="append", path=path)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:
@@ -183,7 +185,10 @@ def ingest_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str
     does not exist)."""
     lake.ensure_layer(spark, RAW)
     full = lake.table_name(RAW, table)
-    query = drain(append_stream(read_landing(spark, landing, schema), full, checkpoint, every))
+    # A later process finds the table and the position of an earlier one.
+    lake.attach(spark, RAW, table)
+    query = drain(append_stream(read_landing(spark, landing, schema), full, checkpoint, every,
+                                path=lake.location(RAW, table)))
     run = IngestRun(query, input_rows(query), full, lake.row_count(spark, RAW, table))
     if run.table_rows is None:
         log.info("%s: %d rows processed; the table does not exist yet", full, run.input_rows)
