@@ -129,6 +129,17 @@ def _curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
+def _sample_indicators(texts: pa.Array, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The indicators of a whole sample, worked out piece by piece to save memory."""
+    at, rows, start = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
+    for part in pieces(pa.table({"text": texts}), "text"):
+        own, owner = indicators(part.column("text"), columns)
+        at.append(own.astype(np.int32))
+        rows.append((owner + start).astype(np.int32))
+        start += part.num_rows
+    return np.concatenate(at), np.concatenate(rows)
+
+
 def fit(texts: pa.Array, labels: np.ndarray, columns: int = COLUMNS, cost: float = 1.0
         ) -> LinearModel:
     """Fit a model to labelled texts; the chances come from a fifth of them kept apart."""
@@ -139,7 +150,7 @@ def fit(texts: pa.Array, labels: np.ndarray, columns: int = COLUMNS, cost: float
     apart = np.arange(len(good)) % 5 == 4
     if good[apart].all() or not good[apart].any():
         apart[:] = False
-    at, rows = indicators(texts, columns)
+    at, rows = _sample_indicators(texts, columns)
     ends = np.searchsorted(rows, np.arange(len(good) + 1))
     lengths = np.sqrt(np.maximum(np.diff(ends), 1))
 
@@ -150,7 +161,7 @@ def fit(texts: pa.Array, labels: np.ndarray, columns: int = COLUMNS, cost: float
         own_good = good[chosen]
         costs = cost * len(own_good) / 2 / np.where(own_good, own_good.sum(), (~own_good).sum())
         weights, offset = dual_coordinate_descent(
-            at[entry], ratios[at[entry]] / lengths[rows[entry]], own_ends,
+            at[entry], (ratios[at[entry]] / lengths[rows[entry]]).astype(np.float32), own_ends,
             np.where(own_good, 1.0, -1.0), columns, costs)
         return weights * ratios, offset
 

@@ -73,15 +73,28 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def _telling_words(columns: np.ndarray, rows: np.ndarray, toxic: np.ndarray, limit: int
-                   ) -> np.ndarray:
+def _parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Column, row and number of every word and stem of a sample, piece by piece."""
+    start = 0
+    for part in pieces(pa.table({"text": texts}), "text"):
+        columns, rows = words_and_stems(part.column("text"))
+        cells, counts = distinct(rows * COLUMNS + columns)
+        yield cells % COLUMNS, cells // COLUMNS + start, counts
+        start += part.num_rows
+
+
+def _telling_words(texts: pa.Array, toxic: np.ndarray, limit: int) -> np.ndarray:
     """The columns whose presence goes with toxic texts beyond chance, the clearest first.
 
     Kept are those four standard errors above what their frequency alone predicts
     that stand in toxic texts more often than not.
     """
-    seen, total = distinct(columns)
-    hits = np.bincount(np.searchsorted(seen, columns), toxic[rows], len(seen))
+    total, hits = np.zeros(COLUMNS, np.int32), np.zeros(COLUMNS, np.int32)
+    for columns, rows, _ in _parts(texts):
+        np.add.at(total, columns, 1)
+        np.add.at(hits, columns[toxic[rows] > 0], 1)
+    seen = np.flatnonzero(total)
+    total, hits = total[seen].astype(np.float64), hits[seen].astype(np.float64)
     share = toxic.mean()
     z = (hits - total * share) / np.sqrt(total * share * (1 - share))
     # Odds smoothed by one text of each kind, so that rare words do not count as certain.
@@ -140,17 +153,17 @@ def fit(texts: pa.Array, labels: np.ndarray, limit: int = FEATURES) -> OrdinalMo
     first = np.sort(np.unique(np.array([hash(t) for t in texts.to_pylist()], np.int64),
                               return_index=True)[1])
     texts, grades = texts.take(pa.array(first)), grades[first]
-    columns, rows = words_and_stems(texts)
-    cells, counts = distinct(rows * COLUMNS + columns)
-    columns, rows = cells % COLUMNS, cells // COLUMNS
     toxic = (grades > 0).astype(float)
-    chosen = (_telling_words(columns, rows, toxic, limit) if 0 < toxic.sum() < len(toxic)
+    chosen = (_telling_words(texts, toxic, limit) if 0 < toxic.sum() < len(toxic)
               else np.zeros(0, np.int64))
     if not len(chosen):
         return OrdinalModel(chosen, np.zeros(0), np.array([35.0]))
-    at = np.searchsorted(chosen, columns).clip(max=len(chosen) - 1)
-    own = chosen[at] == columns
-    at, rows, values = at[own], rows[own], np.log1p(counts[own])
+    found = []
+    for columns, rows, counts in _parts(texts):
+        at = np.searchsorted(chosen, columns).clip(max=len(chosen) - 1)
+        own = chosen[at] == columns
+        found.append((at[own], rows[own], np.log1p(counts[own])))
+    at, rows, values = (np.concatenate(x) for x in zip(*found, strict=True))
     if grades.max() == 1:
         used = np.bincount(rows, minlength=len(grades))
         cuts = np.unique(np.quantile(used[toxic > 0], np.arange(1, GRADES) / GRADES))
