@@ -276,10 +276,6 @@ class Tokenizer:
             out[k] = known[keys[k]] = array("I", ids).tobytes()
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The text's UTF-8 bytes; byte sequences that are not UTF-8 become replacement signs."""
-        return self.automaton.decode(ids).decode("utf-8", "replace").encode()
-
 
 def _around(part: str, word: str, special: dict[str, int]) -> Iterator[str]:
     if part in special:
@@ -341,15 +337,30 @@ def tokenizer(definition: str) -> Tokenizer:
     return _loaded[key]
 
 
+@lru_cache(maxsize=1)
+def arc_labels(definition: str) -> list[bytes]:
+    """The bytes that each token stands for; all that decoding needs of a tokenizer file."""
+    parsed, letters = json.loads(definition), _byte_letters()
+    special = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
+    known = {**parsed["model"]["vocab"], **special}
+    labels = [b""] * (max(known.values(), default=-1) + 1)
+    for word, token in known.items():
+        labels[token] = word.encode() if word in special else bytes(map(letters.__getitem__, word))
+    return labels
+
+
 def encoder(definition: str):
     """A column function: texts to arrays of token ids; a null text gives no ids."""
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tool = tokenizer(definition)
         for batch in texts:
-            ids, offsets = tool.encode_batch([x or "" for x in batch.to_pylist()])
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                           pa.array(ids.astype(np.int32)))
+            found = [pa.array([], pa.list_(pa.int32()))]
+            for start in range(0, len(batch), 500):
+                ids, offsets = tool.encode_batch([x or "" for x in batch[start:start + 500].to_pylist()])
+                found.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                                      pa.array(ids.view(np.int32))))
+            yield pa.concat_arrays(found)
     return encode
 
 
@@ -357,9 +368,10 @@ def decoder(definition: str):
     """A column function: arrays of token ids to the text that their labels spell."""
     @F.arrow_udf("string")
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tool = tokenizer(definition)
+        label = arc_labels(definition).__getitem__
         for batch in arrays:
-            yield pa.array([tool.decode(ids.as_py() or []).decode() for ids in batch], pa.string())
+            yield pa.array((b"".join(map(label, ids.as_py() or ())).decode("utf-8", "replace")
+                            for ids in batch), pa.string())
     return decode
 
 
