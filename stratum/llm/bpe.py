@@ -21,11 +21,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratum.llm.shipping import ship_code
-from stratum.llm.spans import mix
+from stratum.llm.spans import mix, pieces
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 #: Endings that are words of their own after an apostrophe.
@@ -364,14 +365,22 @@ def encoder(definition: str):
     return encode
 
 
+def spell(labels: list[bytes], ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The text that the labels of each span of ``ids`` spell."""
+    return pa.array((b"".join(map(labels.__getitem__, ids[start:stop].tolist())).decode(
+        "utf-8", "replace") for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist(),
+                                                   strict=True)), pa.string())
+
+
 def decoder(definition: str):
     """A column function: arrays of token ids to the text that their labels spell."""
     @F.arrow_udf("string")
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        label = arc_labels(definition).__getitem__
+        labels = arc_labels(definition)
         for batch in arrays:
-            yield pa.array((b"".join(map(label, ids.as_py() or ())).decode("utf-8", "replace")
-                            for ids in batch), pa.string())
+            lengths = pc.list_value_length(batch).fill_null(0).to_numpy(zero_copy_only=False)
+            yield spell(labels, batch.flatten().to_numpy(zero_copy_only=False),
+                        np.append(0, np.cumsum(lengths)))
     return decode
 
 
@@ -395,3 +404,27 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids",
     """
     definition = read_definition(docs.sparkSession, tokenizer_file)
     return docs.withColumn(text, decoder(definition)(F.col(ids)))
+
+
+def recode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, ``token_ids`` and the text ``decoded`` from them for every row of ``docs``.
+
+    The same as ``encode_texts`` and then ``decode_ids``, in one pass: a worker holds
+    two megabytes of text at a time, or one longer document.
+    """
+    definition = read_definition(docs.sparkSession, tokenizer_file)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = tokenizer(definition)
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                ids, offsets = tool.encode_batch([x or "" for x in part.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                              pa.array(ids.view(np.int32))),
+                     spell(tool.automaton.labels, ids, offsets)],
+                    ["doc_id", "token_ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        both, "doc_id long, token_ids array<int>, decoded string")

@@ -24,10 +24,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of ids and text."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, _tokenizer_file()).drop("text")
-    decoded = bpe.decode_ids(encoded, _tokenizer_file())
-    return decoded.select(
+    return bpe.recode(_documents(spark, data_dir), _tokenizer_file()).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -48,6 +48,9 @@ def test_tokens_equal_the_tokenizers_library(spark, docs, texts):
         expected = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.token_ids == expected
         assert row.decoded == (texts[row.doc_id] or "") and row.bucket == "clash"
+    one_pass = bpe.recode(docs, f"file://{TOKENIZER}")
+    assert one_pass.exceptAll(out.select(one_pass.columns)).isEmpty()
+    assert one_pass.count() == len(texts)
 
 
 def test_automaton_follows_the_order_of_merges():
@@ -203,6 +206,7 @@ def test_empty_tables_give_empty_results(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert near_dups.near_duplicates(none).isEmpty()
     assert repeats.remove_repeats(none).isEmpty()
+    assert bpe.recode(none, f"file://{TOKENIZER}").isEmpty()
     assert packing.pack(packing.token_pieces(none, f"file://{TOKENIZER}")).isEmpty()
     assert winnow.with_next(winnow.winnow(none), "doc_id", ["text"]).isEmpty()
     assert licenses.scan_licenses(none).isEmpty()
