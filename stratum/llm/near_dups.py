@@ -22,8 +22,9 @@ from stratum.llm.spans import (byte_view, gram_hashes, mix, pieces, span_hashes,
 
 #: Words in a shingle, least similarity of a link, bands of a signature and coordinates in a band.
 WORDS, SIMILARITY, BANDS, DEPTH = 5, 0.8, 20, 4
-#: Texts that every member of a band's bucket is compared with.
-LEADERS = 4
+#: Texts in a band's bucket up to which all are compared with one another, and the number
+#: of texts that every member of a larger bucket is compared with.
+WHOLE, LEADERS = 32, 4
 
 _NEXT, _DART = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -133,9 +134,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     linked over any path, named after its smallest ``doc_id``, which is the one kept.
     Equal texts are one class; so are all null and empty texts.
 
-    Copies are merged before anything is compared.  In each bucket the members are
-    compared with a few leaders, the texts that share buckets with most others, so
-    a group of any size costs each member a few comparisons.
+    Copies are merged before anything is compared.  The members of a small bucket are
+    all compared with one another.  Those of a larger one are compared with a few
+    leaders, the texts that share buckets with most others, so a group of any size
+    costs each member a bounded number of comparisons.
     """
     ship_code(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -146,15 +148,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     buckets = texts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = buckets.join(shared, "bucket").checkpoint()
+    small = (members.where(F.col("n") <= WHOLE).groupBy("bucket")
+             .agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+             .select("ids", F.posexplode("ids").alias("before", "b"))
+             .select(F.explode(F.slice("ids", F.lit(1), F.col("before"))).alias("a"), "b"))
     central = members.groupBy("doc_id").agg(F.sum("n").alias("reach"))
-    members = members.join(central, "doc_id").select(
+    large = members.where(F.col("n") > WHOLE).join(central, "doc_id").select(
         "bucket", "doc_id", F.struct("reach", -F.col("doc_id")).alias("rank")).checkpoint()
-    leaders = (members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(LEADERS)).alias("part"))
+    leaders = (large.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(LEADERS)).alias("part"))
                .agg(F.max("rank").alias("leader"))
                .select("bucket", (-F.col("leader.col2")).alias("leader")))
-    pairs = (members.join(leaders, "bucket").where("doc_id != leader")
+    pairs = (large.join(leaders, "bucket").where("doc_id != leader")
              .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-             .distinct().checkpoint())
+             .union(small).distinct().checkpoint())
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     units = docs.join(wanted, "doc_id", "left_semi").mapInArrow(
         _unit_rows(words), "doc_id long, units array<long>").checkpoint()

@@ -134,6 +134,14 @@ def test_near_copies_share_a_class(docs, texts):
     assert len(set(found.values())) < len(found) - 5
 
 
+def test_a_chain_of_near_copies_is_one_class(spark):
+    """Only neighbours are alike enough for a link, so a single lost link would part the chain."""
+    words = [f"v{k}" for k in range(700)]
+    rows = [(k + 10, " ".join(words[16 * k:16 * k + 200])) for k in range(30)]
+    found = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.class_id for r in found.collect()} == {10}
+
+
 def test_fingerprints_choose_the_rightmost_smallest_run(docs, texts):
     rows = winnow.winnow(docs).select("doc_id", winnow.positions("choices").alias("chosen"), F.transform(
         F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\S{1,16}"), F.lit(0)),
