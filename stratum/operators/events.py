@@ -40,6 +40,31 @@ def file_audit(files: DataFrame, name: str = "file_name", landed: str = "landed_
         name, landed, "lines", "bad_lines", "same_body_files")
 
 
+def volume_alerts(files: DataFrame, days: int = 7, landed: str = "landed_at",
+                  body: str = "body") -> DataFrame:
+    """Per calendar day (UTC) from the first landing to the last: files, non-blank lines,
+    the mean of lines over the ``days`` days before and an alert.
+
+    The alert is 'low' under half of that mean, 'high' over twice of it.  Days without
+    files count as zero; the first ``days`` days have nothing to be compared with."""
+    daily = files.groupBy(utc_date(landed).alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.size(non_blank_lines(body)).cast("bigint")).alias("lines")).checkpoint()
+    calendar = (daily.agg(F.min("landing_date").alias("first"), F.max("landing_date").alias("last"))
+                .select("first", F.explode(F.sequence("first", "last")).alias("landing_date")))
+    earlier = daily.select("lines", F.explode(F.sequence(
+        F.date_add("landing_date", 1), F.date_add("landing_date", days))).alias("landing_date"))
+    earlier = earlier.groupBy("landing_date").agg(F.sum("lines").alias("before"))
+    usual = F.when(F.col("landing_date") >= F.date_add("first", days),
+                   F.coalesce("before", F.lit(0)) / F.lit(float(days)))
+    counted = calendar.join(daily, "landing_date", "left").join(earlier, "landing_date", "left")
+    return counted.select(
+        "landing_date", F.coalesce("files", F.lit(0)).alias("files"),
+        F.coalesce("lines", F.lit(0)).alias("lines"), usual.alias("usual_lines")).withColumn(
+        "alert", F.when(F.col("lines") < F.col("usual_lines") / 2, "low")
+                  .when(F.col("lines") > F.col("usual_lines") * 2, "high"))
+
+
 def arrival_lag(files: DataFrame, late_after_hours: float = 24.0, name: str = "file_name",
                 landed: str = "landed_at", body: str = "body") -> DataFrame:
     """Per landing date (UTC): files, events, late events and the largest lag

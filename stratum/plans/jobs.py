@@ -306,6 +306,18 @@ def goal_vs_actual_city(spark: SparkSession, data_dir: str, lake: Lake | None =
                            _city_gaps(spark, data_dir))
 
 
+def network_goal_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school network's weighted rate per city and year against its own goal."""
+    src = Inputs(spark, data_dir)
+    return L.network_goal_gap(_students(spark, data_dir), src.city_goals, src.city_network_goals)
+
+
+def goal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each literacy goal changed from one yearly report to the next."""
+    src = Inputs(spark, data_dir)
+    return L.goal_revisions(L.long_goals(src.national_goals, src.state_goals, src.city_goals))
+
+
 def goal_vs_actual_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state-year weighted rate against its all-networks goal."""
     src = Inputs(spark, data_dir)
@@ -353,6 +365,16 @@ def region_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.region_inequality(_students(spark, data_dir), src.city_directory, src.state_directory)
 
 
+def score_inequality_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the inequality in scores lies between places, and how much within schools."""
+    students, seen = _count(_students(spark, data_dir), "scored")
+    schools = L.school_scores(students, Inputs(spark, data_dir).city_directory).checkpoint()
+    used = schools.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    log.info("score inequality: %d results left out for want of a school or a listed city",
+             seen.get["rows"] - used)
+    return L.score_inequality(schools)
+
+
 def indicator_vs_student_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published city indicator against the rate computed from student results."""
     return L.indicator_vs_students(Inputs(spark, data_dir).city_indicators,
@@ -500,6 +522,11 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.file_audit(Inputs(spark, data_dir).event_files)
 
 
+def landing_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which far fewer or far more measurements landed than in the week before."""
+    return events.volume_alerts(Inputs(spark, data_dir).event_files)
+
+
 def event_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC landing date: files, events, late events and the largest lag."""
     return events.arrival_lag(Inputs(spark, data_dir).event_files)

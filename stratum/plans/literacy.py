@@ -312,6 +312,36 @@ def national_goal_gap(rates: DataFrame, national_goals: DataFrame,
                                    goals_for(national_goals, [], network), [])
 
 
+def plain_network(df: DataFrame) -> DataFrame:
+    """Network names without surrounding spaces and in lower case."""
+    return df.withColumn("network", F.lower(F.trim("network")))
+
+
+def network_goal_gap(students: DataFrame, *goals: DataFrame) -> DataFrame:
+    """Each network's weighted rate per city and year against that network's own goal.
+
+    ``goals`` are wide goal tables taken together; results without a city or a
+    network are left out."""
+    known = students.where(F.col("city_id").isNotNull() & F.col("network").isNotNull())
+    rates = network_rates(plain_network(known)).select("city_id", "network", "yr", "weighted_rate")
+    keys = ["city_id", "network"]
+    long = combine.union_aligned(*[unpivot_goals(g, ["city_id"]) for g in goals])
+    long = plain_network(long).withColumn("goal_pct", nan_to_null("goal_pct"))
+    return metrics.compare_to_goal(rates, metrics.latest_goal(long, keys), keys).select(
+        "city_id", "yr", "network", "weighted_rate", "goal_pct", "gap", "met")
+
+
+def goal_revisions(goals: DataFrame) -> DataFrame:
+    """How each goal of the long goals table changed since the previous report that names it."""
+    entity = ["scope", "state_code", "city_id", "network", "goal_year"]
+    values = (goals.groupBy(*entity, "yr").agg(F.max(nan_to_null("goal_pct")).alias("goal_pct"))
+              .where(F.col("goal_pct").isNotNull()))
+    return metrics.previous_change(values, entity, "yr", ["goal_pct"], ["change"]).where(
+        F.col("prev_yr").isNotNull()).select(
+        *entity, "yr", F.col("prev_yr").alias("previous_yr"),
+        F.col("prev_goal_pct").alias("previous_goal_pct"), "goal_pct", "change")
+
+
 def goal_status_by_state(gaps: DataFrame, directory: DataFrame) -> DataFrame:
     placed = metrics.assign(gaps, city_state(directory), "city_id")
     return placed.groupBy("state_code", "yr").agg(
@@ -399,6 +429,54 @@ def region_inequality(students: DataFrame, city_dir: DataFrame, state_dir: DataF
         (F.col("max_state_rate") - F.col("min_state_rate")).alias("spread"))
 
 
+#: The places that group children's scores, coarse to fine.
+SCORE_GROUPS = ("region_name", "state_code", "city_id", "school_id")
+
+
+def school_scores(students: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per school and year: results ``n``, their ``mean`` score and the squares around it.
+
+    Results without a school or a listed city are left out.  Schools are summed up
+    before their cities are placed, so a large city is no hot key."""
+    listed = directory.groupBy("city_id").agg(
+        F.min("region_name").alias("region_name"), F.min("state_code").alias("state_code"))
+    return (students.where(F.col("school_id").isNotNull())
+            .groupBy("yr", "city_id", "school_id").agg(
+                F.count("score").alias("n"), F.mean("score").alias("mean"),
+                (F.var_pop("score") * F.count("score")).alias("squares"))
+            .join(listed, "city_id"))
+
+
+def score_inequality(schools: DataFrame) -> DataFrame:
+    """How the squared differences between scores divide over regions, states, cities,
+    schools and the children of one school, per year.
+
+    ``schools`` is the outcome of ``school_scores``; it is read several times."""
+    levels = [schools.groupBy("yr").agg(F.sum("n").alias("groups"),
+                                        F.sum("squares").alias("sum_squares"))]
+    fine = schools
+    for depth in range(len(SCORE_GROUPS) - 1, -1, -1):
+        keys = ["yr", *SCORE_GROUPS[:depth]]
+        coarse = fine.groupBy(*keys).agg(
+            F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"))
+        above = coarse.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("mean").alias("_mean"))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        apart = F.col("mean") - F.col("_mean")
+        levels.insert(0, fine.join(above, same).groupBy("yr").agg(
+            F.count(F.lit(1)).alias("groups"), F.sum(F.col("n") * apart * apart).alias("sum_squares")))
+        fine = coarse
+    names = ("region", "state", "city", "school", "child")
+    stacked = combine.union_aligned(*[
+        t.withColumns({"level": F.lit(name), "_depth": F.lit(k)})
+        for k, (name, t) in enumerate(zip(names, levels, strict=True))])
+    year = Window.partitionBy("yr")
+    above = F.lag("groups", 1, 1).over(year.orderBy("_depth"))
+    return stacked.select(
+        "yr", "level", "groups", "sum_squares",
+        F.try_divide(100 * F.col("sum_squares"), F.sum("sum_squares").over(year)).alias("share_pct"),
+        F.try_divide("sum_squares", (F.col("groups") - above).cast("double")).alias("mean_square"))
+
+
 def indicator_vs_students(indicators: DataFrame, students: DataFrame) -> DataFrame:
     published = (indicators.where(F.col("rate").isNotNull())
                  .groupBy("city_id", "yr", "network").agg(F.max("rate").alias("published_rate")))
