@@ -167,6 +167,19 @@ def test_partition_upsert_is_idempotent(spark):
     assert rows == [("a", 1, 9), ("b", 1, 6), ("c", 2, 7)]
 
 
+def test_a_broken_off_upsert_loses_no_stored_row(spark, tmp_path):
+    path = str(tmp_path / "counts")
+    columns = "k string, d string, n int"
+    stateful.upsert_partitions(spark, spark.createDataFrame([("a", "x", 1), ("b", "x", 2)], columns),
+                               path, ["k", "d"], "d", "one")
+    update = spark.createDataFrame([("b", "x", 5)], columns)
+    stateful.upsert_partitions(spark, update, path, ["k", "d"], "d", "two")
+    # What a crash leaves between deleting the old partition and moving in the new one.
+    spark.createDataFrame([], columns).write.mode("overwrite").parquet(path)
+    stateful.upsert_partitions(spark, update, path, ["k", "d"], "d", "two")
+    assert {(r.k, r.n) for r in spark.read.parquet(path).collect()} == {("a", 1), ("b", 5)}
+
+
 def test_exact_decoding_of_mistyped_fields(spark):
     root, landing, lake = fresh(spark)
     land(landing, "t.json",
