@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from stratum.llm.groups import components
@@ -23,8 +24,10 @@ from stratum.llm.spans import (byte_view, gram_hashes, mix, pieces, span_hashes,
 #: Words in a shingle, least similarity of a link, bands of a signature and coordinates in a band.
 WORDS, SIMILARITY, BANDS, DEPTH = 5, 0.8, 20, 4
 #: Texts in a band's bucket up to which all are compared with one another, and the number
-#: of texts that every member of a larger bucket is compared with.
+#: of texts that every member of a larger bucket is compared with first.
 WHOLE, LEADERS = 32, 4
+#: Texts in a block of a larger bucket, and shingles that two blocks are compared by at a time.
+BLOCK, COLUMNS = 256, 4096
 
 _NEXT, _DART = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -125,6 +128,84 @@ def _unit_rows(words: int):
     return units
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Which texts to compare so that no two classes of a bucket stay unchecked.
+
+    ``members`` has ``bucket``, ``doc_id`` and ``class_id``.  Buckets with several classes
+    are dealt into blocks.  A class that fills blocks has them to itself, so its members
+    meet the other classes but not one another.  Each ``task`` of the result
+    compares the ``doc_id`` of one side with those of the other (``right``).
+    """
+    full = F.col("n") >= BLOCK
+    held = members.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
+    mixed = held.groupBy("bucket").agg(
+        F.count("*").alias("classes"), F.sum(F.when(full, 0).otherwise(F.col("n"))).alias("rest"))
+    held = held.join(mixed.where("classes > 1"), "bucket").select(
+        "bucket", "class_id", F.when(full, F.col("class_id")).alias("owner"),
+        F.ceil(F.when(full, F.col("n")).otherwise(F.col("rest")) / BLOCK).alias("parts"))
+    dealt = members.join(held, ["bucket", "class_id"]).select(
+        "bucket", "doc_id", F.struct(
+            F.col("owner").isNotNull().alias("full"), F.coalesce("owner", F.lit(0)).alias("owner"),
+            F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")).alias("block")).checkpoint()
+    tasks = (dealt.select("bucket", "block").distinct().groupBy("bucket")
+             .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+             .select("bucket", "blocks", F.posexplode("blocks").alias("before", "b"))
+             .select("bucket", F.explode(F.slice("blocks", F.lit(1), F.col("before") + 1)).alias("a"), "b")
+             .where("not (a.full and b.full and a.owner = b.owner)"))
+    sides = tasks.select("bucket", F.xxhash64("bucket", "a", "b").alias("task"), F.explode(F.array(
+        F.struct(F.col("a").alias("block"), F.lit(False).alias("right")),
+        F.struct(F.col("b").alias("block"), F.lit(True).alias("right")))).alias("side"))
+    return sides.select("bucket", "task", "side.*").join(dealt, ["bucket", "block"]).select(
+        "task", "right", "doc_id")
+
+
+def _common(values: np.ndarray, rows: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many units each row of the left side shares with each row of the right side."""
+    place = np.where(right, np.cumsum(right), np.cumsum(~right)) - 1
+    _, column = np.unique(values, return_inverse=True)
+    on_right = right[rows]
+    both = np.bincount(column[on_right], minlength=len(values)).astype(bool)
+    both &= np.bincount(column[~on_right], minlength=len(values)).astype(bool)
+    use = both[column]
+    column, rows, on_right = (np.cumsum(both) - 1)[column[use]], rows[use], on_right[use]
+    common = np.zeros(((~right).sum(), right.sum()), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, rows, on_right = column[order], rows[order], on_right[order]
+    for start in range(0, int(both.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        sides = []
+        for side, size in ((~on_right[part], common.shape[0]), (on_right[part], common.shape[1])):
+            table = np.zeros((size, COLUMNS), np.float32)
+            table[place[rows[part][side]], column[part][side] - start] = 1
+            sides.append(table)
+        common += sides[0] @ sides[1].T
+    return common
+
+
+def _block_links(similarity: float):
+    def links(table: pa.Table) -> pa.Table:
+        """Every text that is linked across the sides, with the smallest one of its group."""
+        table = table.combine_chunks()
+        ids, right = (table[c].to_numpy() for c in ("doc_id", "right"))
+        size = pc.list_value_length(table["units"]).to_numpy()
+        values = pc.list_flatten(table["units"]).to_numpy()
+        common = _common(values, np.repeat(np.arange(len(ids)), size), right).astype(np.float64)
+        linked = common >= similarity * (size[~right][:, None] + size[right] - common)
+        a, b = ids[~right], ids[right]
+        most = np.iinfo(np.int64).max
+        left, other = a.copy(), b.copy()
+        while True:
+            other = np.minimum(other, np.where(linked, left[:, None], most).min(axis=0, initial=most))
+            new = np.minimum(left, np.where(linked, other, most).min(axis=1, initial=most))
+            if (new == left).all():
+                break
+            left = new
+        nodes, roots = np.append(a, b), np.append(left, other)
+        found = nodes != roots
+        return pa.table({"a": nodes[found], "b": roots[found]})
+    return links
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,
                     bands: int = BANDS, depth: int = DEPTH) -> DataFrame:
     """``doc_id``, ``class_id`` and ``kept`` for every document of ``docs`` (``doc_id``, ``text``).
@@ -135,9 +216,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     Equal texts are one class; so are all null and empty texts.
 
     Copies are merged before anything is compared.  The members of a small bucket are
-    all compared with one another.  Those of a larger one are compared with a few
-    leaders, the texts that share buckets with most others, so a group of any size
-    costs each member a bounded number of comparisons.
+    all compared with one another.  Those of a larger one are first compared with a few
+    leaders, the texts that share buckets with most others, which joins most of a group
+    at little cost.  Where several classes are left in a bucket, their members are then
+    compared across classes, so any two texts that share a bucket are in one class or
+    were compared.
     """
     ship_code(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -168,7 +251,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     links = (pairs.join(units.toDF("a", "ua"), "a").join(units.toDF("b", "ub"), "b")
              .where(common >= similarity * (F.size("ua") + F.size("ub") - common))
              .select("a", "b"))
-    classes = components(links).select(F.col("node").alias("first_id"), "component")
+    classes = components(links)
+    members = large.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("class_id")).checkpoint()
+    further = (_block_pairs(members).join(units, "doc_id").groupBy("task")
+               .applyInArrow(_block_links(similarity), "a long, b long").distinct().checkpoint())
+    if not further.isEmpty():
+        classes = components(classes.union(further))
+    classes = classes.select(F.col("node").alias("first_id"), "component")
     return (sketches.select("doc_id", "digest")
             .join(texts.select("digest", F.col("doc_id").alias("first_id")), "digest")
             .join(classes, "first_id", "left")

@@ -142,6 +142,29 @@ def test_a_chain_of_near_copies_is_one_class(spark):
     assert {r.class_id for r in found.collect()} == {10}
 
 
+def test_a_large_group_without_a_centre_is_one_class(spark):
+    """Two variants are alike enough only if their changes lie close, so no few texts reach all."""
+    draw = random.Random(4)
+    rows = []
+    for k in range(600):
+        words = [f"v{j}" for j in range(300)]
+        for j in draw.sample(range(300), 4):
+            words[j] = f"new{k}x{j}"
+        rows.append((k, " ".join(words)))
+    column: dict[tuple[str, ...], int] = {}
+    held = np.zeros((600, 20_000), np.float32)
+    for k, text in rows:
+        for shingle in _shingles(text):
+            held[k, column.setdefault(shingle, len(column))] = 1
+    common = held @ held.T
+    linked = common >= 0.8 * (2 * 296 - common)
+    label = np.arange(600)
+    while (new := np.where(linked, label, 600).min(axis=1)).tolist() != label.tolist():
+        label = new
+    found = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(label.tolist()))
+
+
 def test_fingerprints_choose_the_rightmost_smallest_run(docs, texts):
     rows = winnow.winnow(docs).select("doc_id", winnow.positions("choices").alias("chosen"), F.transform(
         F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\S{1,16}"), F.lit(0)),
