@@ -3,7 +3,8 @@
 Every page's containers are scored by the running text they hold.  Each page votes for
 the path of its best one, with classes generalised, and the host's favourite is then
 read from all of its pages.  So a page with little text or much clutter is read the
-way its neighbours are.
+way its neighbours are.  The favourite only says where the main text lies: the whole
+article around it is read, or without one also the running text beside it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ _CLUTTER = re.compile(
     r"modal|comments?|disqus|replies|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|"
     r"share|sharing|social|related|recommended|newsletter|subscribe|pagination|widget|"
     r"complementary|contentinfo|banner|search)(?:$|[\s_-])", re.IGNORECASE)
+#: The path of an article or main element.
+_ARTICLE = re.compile(r"(?:^|>)(?:article|main)(?:\.[^>]*)?$")
 #: Elements that end an open one of the same kind.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -114,13 +117,21 @@ def best_path(page: str) -> str | None:
 
 
 def read_path(page: str, path: str | None) -> str:
-    """The text below all containers with this path, or below the page's best one."""
+    """The main text around the containers with this path, or around the page's best one.
+
+    That is all text of the outermost article or main element that holds them.  Without
+    such an element it is their own text and all blocks beside them that are not mostly
+    links, such as a title, a lead or a second column.
+    """
     found = list(blocks(page))
-    own = [text for paths, text, _ in found if path in paths]
-    if not own:
+    if not any(path in paths for paths, _, _ in found):
         path = best_path(page)
-        own = [text for paths, text, _ in found if path is None or path in paths]
-    return "\n\n".join(own)
+    around = next((paths[:paths.index(path) + 1] for paths, _, _ in found if path in paths), ())
+    article = next((outer for outer in around if _ARTICLE.search(outer)), None)
+    if article:
+        return "\n\n".join(text for paths, text, _ in found if article in paths)
+    return "\n\n".join(text for paths, text, linked in found
+                       if path is None or path in paths or len(text) > 2 * linked)
 
 
 def _votes(urls: pa.Array, pages: pa.Array) -> pa.Array:

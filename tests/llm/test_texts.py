@@ -206,6 +206,19 @@ def test_main_text_leaves_clutter_out(spark):
     assert (out[8], out[9], out[10], out[11]) == ("", "", "just text here", "")
 
 
+def test_main_text_holds_title_lead_columns_and_tables():
+    long = "word " * 60
+    menu = "<nav>Menu</nav><div class='top'><a href='/'>Start page</a></div>"
+    inner = f"<h1>Title</h1><p>Lead</p><div class='text'><p>{long}</p></div><div class='more'>End</div>"
+    whole = ["Title", "Lead", long.strip(), "End"]
+    for page in (f"<body>{menu}<article>{inner}</article><div>Beside</div></body>",
+                 f"<body>{menu}<div class='page'>{inner}</div></body>"):
+        assert main_text.read_path(page, main_text.best_path(page)).split("\n\n") == whole
+    table = f"<main><p>Before</p><table><tr><td>{long}<td>{long}</table><p>After</p></main>"
+    assert main_text.read_path(table, main_text.best_path(table)).split("\n\n") == [
+        "Before", long.strip(), long.strip(), "After"]
+
+
 def test_quality_and_toxicity_are_learned_from_labels(spark):
     draw = random.Random(5)
     rows, labels = [], []
