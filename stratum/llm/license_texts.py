@@ -16,6 +16,18 @@ _MIT_NOTICE = (
     "The above copyright notice and this permission notice shall be included in all copies or "
     "substantial portions of the Software.")
 
+
+def _gnu(name: str, version: str, spdx: str) -> list[str]:
+    return [
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"Licensed under the GNU {name} v{version}.",
+        f"SPDX-License-Identifier: {spdx}-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        f"the GNU {name} as published by the Free Software Foundation, either version {version} of the "
+        "License, or (at your option) any later version.",
+    ]
+
+
 #: For each licence's SPDX name the texts that stand for it.
 TEMPLATES = {
     "MIT": [
@@ -47,6 +59,13 @@ TEMPLATES = {
         "This work is licensed under the GNU Lesser General Public License, version 3.",
         "SPDX-License-Identifier: LGPL-3.0-or-later",
     ],
+    "GPL-2.0": _gnu("General Public License", "2", "GPL-2.0"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "LGPL-2.1"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "AGPL-3.0"),
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",

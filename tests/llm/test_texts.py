@@ -193,6 +193,19 @@ def test_licences_are_found_as_lines_and_paragraphs(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "Apache-2.0"), (2, "MIT")}
 
 
+def test_licences_are_found_inside_lines_with_their_versions(spark):
+    header = licenses.TEMPLATES["GPL-2.0"][3].replace(" the ", "\nthe ")
+    rows = [(1, "Copyright 2020 Jane Doe. Released under the MIT License.", "MIT"),
+            (2, f"{header}\nimport os\nprint(os.name) and so on for many more words", "GPL-2.0"),
+            (3, "This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+            (4, "This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+            (5, "Our tool, licensed under the Apache License, Version 2.0, runs everywhere.", "Apache-2.0"),
+            (6, "Released under the BSD 2-Clause License.", "BSD-2-Clause"),
+            (7, "Licensed under the Apache License, Version 1.1.", None)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, name string"))
+    assert {(r.doc_id, r.license) for r in found.collect()} == {(k, name) for k, _, name in rows if name}
+
+
 def test_main_text_leaves_clutter_out(spark):
     page = ("<html><head><title>t</title></head><body><header>Site</header><nav><a href='/'>Home</a></nav>"
             "<div class='ad-1'>Buy</div><div class='story s{0}'><h1>Head &amp; more</h1><p>One\n two<br>three "
