@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm import (bpe, embedding_links, licenses, main_text, near_dups, packing, quality,
-                         repeats, toxicity, winnow)
+from stratum.llm import (bpe, embedding_links, licenses, main_text, near_dups, ordered_packing,
+                         packing, quality, repeats, toxicity, winnow)
 
 
 def _tokenizer_file() -> str:
@@ -36,6 +36,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces)
 
 
+def ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of up to 1,024 tokens without changing their order."""
+    return ordered_packing.pack_in_order(_documents(spark, data_dir), _tokenizer_file())
+
+
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document, and again with its second half replaced by the next one's start.
 
