@@ -1,7 +1,10 @@
 """Command line: run one job, or the whole refresh.
 
     python -m stratum job city_pass_rate --data <input folder> [--out <path>] [--show 20]
-    python -m stratum refresh --data <input folder> --landing <landing folder>
+    python -m stratum refresh --data <input folder> --landing <landing folder> [--namespace <lake>]
+
+A scheduler runs ``refresh`` as often as needed, one at a time.  It works on one lasting
+lake, finishes a run that was broken off, and prints the rows of every table it wrote.
 
 ``spark.checkpoint.dir`` must name shared storage (``--checkpoint-dir`` sets
 it for this session when the cluster does not).
@@ -56,12 +59,14 @@ def main(argv=None) -> int:
         else:
             df.show(args.show, truncate=False)
     else:
-        from stratum.plans.refresh import refresh
+        from stratum.plans.refresh import run_log, scheduled_run
         from stratum.session import work_root
         from stratum.sources.lake import Lake
         lake = Lake.from_session(spark, args.namespace)
-        refresh(spark, args.data, args.landing, lake,
-                f"{work_root(spark)}/streams/{args.namespace}/events").show(20, truncate=False)
+        run = scheduled_run(spark, args.data, args.landing, lake,
+                            f"{work_root(spark)}/streams/{args.namespace}/events")
+        run_log(spark, lake).where(f"run = {run}").orderBy("finished_at", "table_name").show(
+            100, truncate=False)
     return 0
 
 

@@ -3,6 +3,11 @@
 A ``Lake`` names tables ``<layer>_<namespace>.<table>`` and keeps each layer's
 files under ``<root>/<namespace>/<layer>``.  Tables are written as replaced
 snapshots, so a rerun never accumulates rows.
+
+Each snapshot is a new version in a folder of its own.  Spark marks a folder as
+complete when all files of the write are in place, and readers take the newest
+complete version.  So a write that is broken off at any point leaves the
+old table whole, and a reading that has begun keeps its files.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from stratum.session import work_root
 
 RAW, CLEAN, GOLD = "raw", "clean", "gold"
 
+_VERSION = "version-"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -78,31 +85,62 @@ class Lake:
     def _is_partitioned(spark: SparkSession, table: str) -> bool:
         return any(c.isPartition for c in spark.catalog.listColumns(table))
 
+    def _all_versions(self, spark: SparkSession, layer: str, name: str) -> dict[int, bool]:
+        """The number of every version, broken-off ones included, and whether it is complete."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.location(layer, name))
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return {}
+        found = [entry.getPath() for entry in files.listStatus(folder)
+                 if entry.getPath().getName().startswith(_VERSION)]
+        done = [files.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) for path in found]
+        return {int(path.getName()[len(_VERSION):]): ok for path, ok in zip(found, done)}
+
+    def versions(self, spark: SparkSession, layer: str, name: str) -> list[int]:
+        """The complete versions of a table, oldest first."""
+        return sorted(n for n, done in self._all_versions(spark, layer, name).items() if done)
+
+    def version_path(self, layer: str, name: str, version: int) -> str:
+        return f"{self.location(layer, name)}/{_VERSION}{version:08d}"
+
     def write_snapshot(self, df: DataFrame, layer: str, name: str,
                        partition_by: list[str] | None = None) -> str:
-        """Replace table ``name`` of ``layer`` with ``df``; return its full name."""
+        """Replace table ``name`` of ``layer`` with ``df``; return its full name.
+
+        Earlier versions stay readable (``read(..., version=n)``) until the
+        storage's own expiry rule removes them.  A table has one writer at a
+        time: of two that start from the same version, one fails.
+        """
         spark = df.sparkSession
         self.ensure_layer(spark, layer)
+        path = self.version_path(
+            layer, name, max(self._all_versions(spark, layer, name), default=0) + 1)
+        df.write.format(self.fmt).mode("error").partitionBy(*partition_by or []).save(path)
         full = self.table_name(layer, name)
-        writer = df.write.format(self.fmt).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        # Static overwrite: the whole snapshot is replaced even when the
-        # session default is dynamic partition overwrite.
-        # The path is explicit, so a process whose catalog does not know the
-        # table yet replaces the stored one instead of refusing its location.
-        (writer.option("partitionOverwriteMode", "static")
-               .option("path", self.location(layer, name)).saveAsTable(full))
+        self._show(spark, full, path)
         return full
 
-    def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
-        """Scan a table of the lake."""
-        full = self.table_name(layer, name)
+    def _show(self, spark: SparkSession, full: str, path: str) -> None:
+        """Let SQL find a version under the table's name."""
+        if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {full}")  # external: its files stay
+        spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM {self.fmt}.`{path}`")
+
+    def read(self, spark: SparkSession, layer: str, name: str,
+             version: int | None = None) -> DataFrame:
+        """Scan a table of the lake, by default its newest version."""
+        if version is None:
+            version = max(self.versions(spark, layer, name), default=None)
+        if version is not None:
+            return spark.read.format(self.fmt).load(self.version_path(layer, name, version))
+        full = self.table_name(layer, name)  # a table that a stream appends to
         self.attach(spark, layer, name)
         spark.catalog.refreshTable(full)
         return spark.table(full)
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
+        if self.versions(spark, layer, name):
+            return True
         self.attach(spark, layer, name)
         return spark.catalog.tableExists(self.table_name(layer, name))
 
