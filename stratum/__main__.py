@@ -32,6 +32,8 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m stratum")
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="a Spark setting; may be repeated")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("job", help="run one job")
     job.add_argument("name", choices=sorted(available_jobs()))
@@ -45,7 +47,9 @@ def main(argv=None) -> int:
     ref.add_argument("--namespace", default="literacy")
     args = parser.parse_args(argv)
 
-    conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    conf = dict(setting.split("=", 1) for setting in args.conf)
+    if args.checkpoint_dir:
+        conf["spark.checkpoint.dir"] = args.checkpoint_dir
     spark = build_session("stratum", master=args.master, conf=conf)
     if args.command == "job":
         fn = available_jobs()[args.name]

@@ -83,12 +83,15 @@ def parse_json_object(line: str | Column) -> Column:
     The parser stops after a value and ignores what follows, so the line is
     read as the first element of an array that must end in a known second one:
     trailing text, several objects and single-quoted names are no objects, nor
-    is an object that repeats a name.
+    is an object that repeats a name.  The second element is a checksum of the
+    line, which no line holds by chance.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), col_(line), F.lit(",1]")))
+    line = col_(line)
+    mark = F.crc32(line).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark, F.lit("]")))
     value = F.try_variant_get(both, "$[0]", "variant")
     sound = (F.schema_of_variant(value).startswith("OBJECT")
-             & (F.try_variant_get(both, "$[1]", "string") == "1")
+             & (F.try_variant_get(both, "$[1]", "string") == mark)
              & F.try_variant_get(both, "$[2]", "variant").isNull())
     return F.when(sound, value)
 

@@ -51,13 +51,12 @@ FEATURES = ("goal_pct", "prev_weighted_rate", "has_prev", "required_gain", "prev
             "published_rate", "has_published", "log_prev_students")
 
 
-def risk_features(students: DataFrame, city_goals: DataFrame,
+def risk_features(rates: DataFrame, city_goals: DataFrame,
                   city_indicators: DataFrame) -> DataFrame:
-    """Per (city_id, yr) with a goal: what was known before that year (the
+    """Per (city_id, yr) of ``rates`` with a goal: what was known before that year (the
     previous observed weighted rate and its change, the published indicator
     of earlier years, the previous sample size) and the goal itself; ``label``
     is 1.0 when the goal was missed, NULL when not yet judged."""
-    rates = L.city_rates(students).where(F.col("city_id").isNotNull())
     gaps = L.city_goal_gap(rates, city_goals).where(F.col("goal_pct").isNotNull())
     w = Window.partitionBy("city_id").orderBy("yr")
     hist = rates.select(
@@ -90,22 +89,53 @@ def holdout(df: DataFrame, share: float = 0.2) -> DataFrame:
     return df.withColumn("held_out", F.pmod(F.xxhash64("city_id"), F.lit(100)) < int(share * 100))
 
 
+def fit_risk(labelled: DataFrame, max_iter: int = 50):
+    """A logistic regression of ``label`` on the features."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
+                           regParam=0.01),
+    ]).fit(labelled).stages[-1]
+
+
 def goal_miss_risk(students: DataFrame, city_goals: DataFrame, city_indicators: DataFrame,
                    max_iter: int = 50) -> tuple[DataFrame, float]:
     """Train a logistic regression on judged city-years (held-out cities
     excluded) and score every city-year with a goal.  Returns the scores
     (city_id, yr, risk, label, held_out) and the held-out area under ROC."""
-    feats = holdout(risk_features(students, city_goals, city_indicators))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=0.01),
-    ]).fit(feats.where(F.col("label").isNotNull() & ~F.col("held_out")))
-    scored = feats.withColumn("risk", logistic_score(model.stages[-1]))
+    # One row per city and year; the features read it several times.
+    rates = L.city_rates(students).where(F.col("city_id").isNotNull()).checkpoint()
+    feats = holdout(risk_features(rates, city_goals, city_indicators))
+    model = fit_risk(feats.where(F.col("label").isNotNull() & ~F.col("held_out")), max_iter)
+    scored = feats.withColumn("risk", logistic_score(model))
     test = scored.where(F.col("label").isNotNull() & F.col("held_out"))
     return scored.select("city_id", "yr", "risk", "label", "held_out"), binned_auc(test)
 
 
+def risk_backtest(students: DataFrame, city_goals: DataFrame, city_indicators: DataFrame,
+                  year: int) -> tuple[DataFrame, float]:
+    """Each city's risk of missing its goal of ``year`` as it stood a year before, and what happened.
+
+    The model learns from the year before ``year``.  Results, indicators and goal
+    reports of ``year`` and later decide only which cities are judged and which
+    missed.  A goal first reported later counts as unknown, like missing results.
+    Returns ``city_id``, ``risk`` and ``missed`` per judged city, and the area under ROC.
+    When no goal was judged the year before, every risk is one half.
+    """
+    rates = L.city_rates(students).where(F.col("city_id").isNotNull()).checkpoint()
+    judged = L.city_goal_gap(rates, city_goals).where(
+        (F.col("yr") == year) & F.col("met").isNotNull()).select("city_id", (~F.col("met")).alias("missed"))
+    # The year's own rates only say which cities to describe: features look at the years before.
+    known = rates.withColumn("weighted_rate", F.when(F.col("yr") < year, F.col("weighted_rate")))
+    feats = risk_features(known, city_goals.where(F.col("yr") < year),
+                          city_indicators.where(F.col("yr") < year)).checkpoint()
+    lessons = feats.where((F.col("yr") == year - 1) & F.col("label").isNotNull())
+    risk = F.lit(0.5) if lessons.isEmpty() else logistic_score(fit_risk(lessons))
+    scored = (judged.join(feats.where(F.col("yr") == year), "city_id", "left")
+              .fillna(0.0, list(FEATURES)).select("city_id", risk.alias("risk"), "missed"))
+    return scored, binned_auc(scored.withColumn("label", F.col("missed").cast("double")))
+
+
 def logistic_score(lr_model, features=FEATURES):
     """The fitted model's probability of a miss as a built-in expression,
     1 / (1 + exp(-(intercept + coefficients . features))): scoring stays in

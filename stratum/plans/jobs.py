@@ -548,6 +548,16 @@ def gold_dashboard_extract(spark: SparkSession, data_dir: str, lake: Lake | None
                                           src.city_directory, src.state_directory))
 
 
+def goal_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's risk of missing its 2025 goal, from what was known in 2024, beside the outcome."""
+    from stratum.plans import gold
+    src = Inputs(spark, data_dir)
+    scores, auc = gold.risk_backtest(_students(spark, data_dir), src.city_goals,
+                                     src.city_indicators, 2025)
+    log.info("risk of missing the 2025 goal: area under ROC %.3f", auc)
+    return scores
+
+
 def goal_miss_risk_model(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Train a goal-miss model on judged city-years and publish every city-year's risk."""
     from stratum.plans import gold

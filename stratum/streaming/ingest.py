@@ -52,7 +52,8 @@ def decode_lines(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA,
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA,
-                 max_files_per_trigger: int | None = None, decoder: str = "exact") -> DataFrame:
+                 max_files_per_trigger: int | None = None, decoder: str = "exact",
+                 archive: str | None = None) -> DataFrame:
     """A streaming DataFrame of the events landed in ``path``.
 
     ``decoder="exact"`` (the default) reads lines as text and decodes each
@@ -60,8 +61,15 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType = EVENT_SC
     source with the declared schema, which also turns a JSON number in a
     text field into its text and the string "NaN" in a number field into
     NaN.
+
+    ``archive`` names a folder on the same storage, outside of ``path``, to which
+    the file source moves the files of finished batches.  Listing then takes time by
+    the new files, not by all that ever landed.  Give each landing folder a
+    single stream if it is archived.
     """
     reader = spark.readStream
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if decoder == "reader":
@@ -120,15 +128,15 @@ def batch_input_rows(progress) -> int:
 
 
 def input_rows(query: StreamingQuery) -> int:
-    """Input rows over all micro-batches of one run (an idle run reports a
+    """Input rows over the latest micro-batches of one run (an idle run reports a
     single zero-row batch).  ``recentProgress`` keeps the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` batches, which covers a
-    drain; always-on queries should use a listener instead."""
+    ``spark.sql.streaming.numRecentProgressUpdates`` batches;
+    ``monitor.monitored_ingest`` keeps the figures of all."""
     return sum(batch_input_rows(p) for p in query.recentProgress)
 
 
 def progress_report(spark: SparkSession, runs) -> DataFrame:
-    """Per micro-batch of each run (1-based): batch id, trigger time, input
+    """Per recent micro-batch of each run (1-based): batch id, trigger time, input
     rows and trigger duration in milliseconds (0 when not reported).  Built
     from the queries' progress records, which are small metadata."""
     rows = []
@@ -182,14 +190,17 @@ def ingest_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str
                   every: str | None = None) -> IngestRun:
     """Drain the landing folder into the raw events table and report the
     rows processed and the rows the table holds afterwards (``None`` when it
-    does not exist)."""
+    does not exist).  Each line taken in is one row, so the rows processed are
+    those by which the table grew, in however many batches."""
     lake.ensure_layer(spark, RAW)
     full = lake.table_name(RAW, table)
     # A later process finds the table and the position of an earlier one.
     lake.attach(spark, RAW, table)
+    before = lake.row_count(spark, RAW, table) or 0
     query = drain(append_stream(read_landing(spark, landing, schema), full, checkpoint, every,
                                 path=lake.location(RAW, table)))
-    run = IngestRun(query, input_rows(query), full, lake.row_count(spark, RAW, table))
+    rows = lake.row_count(spark, RAW, table)
+    run = IngestRun(query, (rows or 0) - before, full, rows)
     if run.table_rows is None:
         log.info("%s: %d rows processed; the table does not exist yet", full, run.input_rows)
     else:

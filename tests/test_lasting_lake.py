@@ -52,7 +52,8 @@ def test_one_rule_says_what_an_event_line_is(spark):
              ('{"student_id": "a"} more', False), ('{"student_id": "a"}{"yr": 1}', False),
              ('{"student_id": "a"},{"yr": 1}', False), ("{'student_id': 'a'}", False),
              ('{"yr": 1, "yr": 2}', False), ('["a"]', False), ('"a"', False), ("3", False),
-             ('{"student_id": "a"', False)]
+             ('{"student_id": "a"', False), ('{"student_id": "a"},1] x', False),
+             ('{"student_id": "a"},1] {}', False)]
     rows = spark.createDataFrame(lines, "line string, expected boolean").select(
         "expected", is_json_object("line").alias("found"),
         *decode_json_object("line", EVENT_SCHEMA)).collect()

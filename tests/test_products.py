@@ -51,3 +51,21 @@ def test_expression_scores_equal_model_probabilities(spark):
     for r in got[:10]:
         expected = lr.predictProbability(Vectors.dense([r.a, r.b]))[1]
         assert abs(expected - r.risk) < 1e-12
+
+
+def test_later_results_change_no_backtested_risk(spark):
+    src = jobs.Inputs(spark, data_dir("sf0.01"))
+    students = L.clean_students(src.assessments)
+    # Made up for this test: every child fails in 2025.
+    changed = students.withColumns({c: F.when(F.col("yr") == 2025, v).otherwise(F.col(c))
+                                    for c, v in (("passed", F.lit(False)), ("score", F.lit(1.0)))})
+    found = []
+    for rows in (students, changed):
+        scored, auc = gold.risk_backtest(rows, src.city_goals, src.city_indicators, 2025)
+        found.append({r.city_id: (r.risk, r.missed) for r in scored.collect()})
+        assert all(0 <= risk <= 1 for risk, _ in found[-1].values())
+        if rows is students:
+            assert auc > 0.55
+    assert found[0].keys() == found[1].keys() and len(found[0]) > 100
+    assert all(abs(found[0][c][0] - found[1][c][0]) < 1e-9 for c in found[0])
+    assert all(missed for _, missed in found[1].values())

@@ -8,12 +8,13 @@ import json
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from stratum.plans import literacy as L
 from stratum.sources.lake import RAW, Lake
-from stratum.streaming import stateful
-from stratum.streaming.ingest import drain, ingest_stream
+from stratum.streaming import monitor, stateful
+from stratum.streaming.ingest import append_stream, drain, ingest_stream, read_landing
 
 
 def event(student="s1", city="c1", yr=2025, score=750.0, weight=1.0, ts="2025-03-01T10:00:00+00:00", **extra):
@@ -230,3 +231,73 @@ def test_distinct_events_within_a_window(spark):
     rows = sorted((r.student_id, r.event_ts) for r in lake.read(spark, RAW, "recent_distinct").collect())
     # repeats with a readable event time collapse; untimed ones pass through
     assert rows == [("a", "2025-03-01T10:00:00+00:00"), ("b", "bad"), ("b", "bad")]
+
+
+def test_batch_figures_survive_many_batches_and_restarts(spark):
+    root, landing, _ = fresh(spark)
+    figures = f"{root}/figures"
+
+    def run() -> int:
+        return monitor.drain_monitored(spark, landing, f"{root}/events", figures, f"{root}/ckpt",
+                                       max_files_per_trigger=1)
+
+    assert run() == 0 and monitor.batch_report(spark, figures).isEmpty()
+    for k in range(104):
+        land(landing, f"{k:03d}.json", event(str(k)), *["not an object"] * (k % 2))
+    assert run() == 156
+    land(landing, "later.json", event("x"), "")
+    assert run() == 1 and run() == 0
+    # A batch whose last step was lost is taken in again.
+    last = max(os.listdir(f"{root}/ckpt/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{root}/ckpt/commits/{name}"):
+            os.remove(f"{root}/ckpt/commits/{name}")
+    assert run() == 0
+    rows = sorted(monitor.batch_report(spark, figures).collect(), key=lambda r: r.batch_no)
+    assert [r.batch_no for r in rows] == list(range(1, 106))
+    assert [r.total_rows for r in rows] == list(np.cumsum([r.input_rows for r in rows]))
+    assert all(a.started_at <= b.started_at for a, b in zip(rows, rows[1:]))
+    assert rows[-1].total_rows == spark.read.parquet(f"{root}/events").count() == 157
+
+
+def test_goal_progress_counts_a_replayed_batch_once(spark):
+    root, landing, _ = fresh(spark)
+    cols = ", ".join(f"goal_{y} double" for y in range(2024, 2031))
+    goals = spark.createDataFrame([("c1", 2024, "municipal", 50.0) + (60.0,) * 7],
+                                  f"city_id string, yr int, network string, rate double, {cols}")
+    table = stateful.CleanStudentsTable(spark, f"{root}/students", buckets=2)
+    table.build(spark.createDataFrame(
+        [(f"s{k}", "c1", "k", 2025, "m", "700", 1.0) for k in range(4)],
+        "student_id string, city_id string, school_id string, yr int, network string, "
+        "score string, weight double"))
+    out = f"{root}/progress"
+
+    def rates() -> dict:
+        drain(stateful.goal_progress(spark, landing, table, goals, out, f"{root}/ckpt", 2025))
+        return {r.city_id: r.weighted_rate for r in spark.read.parquet(out).collect()}
+
+    assert rates() == {"c1": 0.0}
+    land(landing, "a.json", event("s1", city="c1", score=760.0, weight=2.0))
+    assert rates() == {"c1": 40.0}
+    # What a crash leaves while the batch overwrites its tables.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{root}/ckpt/commits/{name}")
+    spark.read.parquet(f"{out}-sums").limit(0).write.mode("overwrite").parquet(f"{root}/empty")
+    spark.read.parquet(f"{root}/empty").write.mode("overwrite").parquet(f"{out}-sums")
+    assert rates() == {"c1": 40.0}
+    land(landing, "b.json", event("new", city="c2", score=100.0, weight=1.0))
+    assert rates() == {"c1": 40.0, "c2": 0.0}
+
+
+def test_finished_files_move_to_the_archive(spark):
+    root, landing, _ = fresh(spark)
+    os.makedirs(f"{root}/archive")
+    names = [f"{k}.json" for k in range(3)]
+    for name in names:
+        land(landing, name, event(name))
+        drain(append_stream(read_landing(spark, landing, archive=f"{root}/archive"), "archived",
+                            f"{root}/ckpt", path=f"{root}/events"))
+    assert spark.read.parquet(f"{root}/events").count() == 3
+    kept = {f for _, _, files in os.walk(f"{root}/archive") for f in files if f.endswith(".json")}
+    waiting = {f for f in os.listdir(landing) if f.endswith(".json")}
+    assert kept | waiting == set(names) and not kept & waiting and kept
