@@ -1,17 +1,17 @@
 """Extract the main text of web pages by the layout that pages of one host share.
 
-Every page's containers are scored by the running text they hold.  Each page votes for
-the path of its best one, with classes generalised, and the host's favourite is then
-read from all of its pages.  So a page with little text or much clutter is read the
-way its neighbours are.  The favourite only says where the main text lies: the whole
-article around it is read, or without one also the running text beside it.
+Every page's containers are scored by the running text they hold.  From its best one a
+page climbs to the whole article around it and votes for that container's path, with
+classes generalised.  The host's favourite is then read from all of its pages.  So a
+page with little text or much clutter is read the way its neighbours are.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -32,106 +32,212 @@ _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img in
                     "small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("body main article section div td".split())
 _CLUTTER_TAGS = frozenset("nav footer aside form button select dialog menu head".split())
-_CLUTTER = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|"
-    r"modal|comments?|disqus|replies|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|"
-    r"share|sharing|social|related|recommended|newsletter|subscribe|pagination|widget|"
-    r"complementary|contentinfo|banner|search)(?:$|[\s_-])", re.IGNORECASE)
-#: The path of an article or main element.
-_ARTICLE = re.compile(r"(?:^|>)(?:article|main)(?:\.[^>]*)?$")
+#: Words that name a part of a page beside its article.
+_CLUTTER = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright disqus menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo promotion recommended related replies search share sharing "
+    "sidebar social sponsor sponsored subscribe subscription widget widgets alert side footer".split())
+#: The same, but inside an article they hold its title.
+_TOP = frozenset("header masthead".split())
+#: Words that may stand beside them in a name without changing what it names.
+_NEUTRAL = frozenset(
+    "area articles bar block body bottom box button buttons column container content desktop div fixed "
+    "form global group holder icons id inner item items left links list main mobile outer page panel "
+    "posts primary right row secondary section site sticky top unit wrap wrapper".split())
+_PARTS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
+_LISTS = frozenset("ul ol table dl".split())
 #: Elements that end an open one of the same kind.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The text blocks outside of clutter: their containers' paths, text and linked letters."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, clutter
-    parts: list[str] = []
-    linked, place = 0, 0
-
-    def finished() -> Iterator[tuple[tuple[str, ...], str, int]]:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            yield tuple(path for tag, path, _ in stack if tag in _CONTAINERS), text, linked
-
-    while place < len(page):
-        found = _TOKEN.search(page, place)
-        until = found.start() if found else len(page)
-        if until > place and not (stack and stack[-1][2]):
-            parts.append(page[place:until])
-            if any(tag == "a" for tag, _, _ in stack):
-                linked += until - place
-        if not found:
-            break
-        place = found.end()
-        tag = (found["tag"] or "").lower()
-        if not tag:
-            continue
-        if tag == "br":
-            parts.append(" ")
-        if tag not in _INLINE:
-            yield from finished()
-            linked = 0
-        if found["end"]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
-            continue
-        if tag in _RAW and not found["rest"].endswith("/"):
-            close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, place)
-            place = close.end() if close else len(page)
-            continue
-        if tag in _VOID:
-            continue
-        closes = _ENDS.get(tag, set() if tag in _INLINE else {"p"})
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] in closes:
-                del stack[k:]
-                break
-            if stack[k][0] in _CONTAINERS | {"ul", "ol", "table", "dl"}:
+@lru_cache(maxsize=10_000)
+def _names_clutter(name: str, in_article: bool) -> bool:
+    """Whether a class or id names clutter as a whole: ``site-footer`` does, ``no-sidebar`` doesn't."""
+    words = {part.lower() for part in _PARTS.findall(name)}
+    named = words & (_CLUTTER if in_article else _CLUTTER | _TOP)
+    return bool(named) and words - named <= _NEUTRAL
+
+
+class Layout:
+    """The text blocks of a page outside of clutter, and the paths of the containers around them.
+
+    Paths are numbered so that outer ones come first: ``steps`` holds each one's last
+    element with its generalised classes, ``outer`` the number of the path before it.
+    Path 0 is the page itself.  A block is its innermost path, its text and the number
+    of its letters that are links.
+    """
+
+    def __init__(self, page: str, by_name: bool = True):
+        self.steps, self.outer = [""], [-1]
+        self._known: dict[tuple[int, str], int] = {}
+        self.blocks: list[tuple[int, str, int]] = []
+        self._read(page, by_name)
+
+    def _path(self, outer: int, step: str) -> int:
+        found = self._known.get((outer, step))
+        if found is None:
+            found = self._known[outer, step] = len(self.steps)
+            self.steps.append(step)
+            self.outer.append(outer)
+        return found
+
+    def _read(self, page: str, by_name: bool) -> None:
+        stack: list[tuple[str, int, bool]] = []  # tag, path, clutter
+        opened: Counter[str] = Counter()
+        parts: list[str] = []
+        linked, place = 0, 0
+
+        def finish() -> None:
+            text = " ".join(html.unescape("".join(parts)).split())
+            parts.clear()
+            if text:
+                self.blocks.append((stack[-1][1] if stack else 0, text, linked))
+
+        def leave(k: int) -> None:
+            for tag, _, _ in stack[k:]:
+                opened[tag] -= 1
+            del stack[k:]
+
+        while place < len(page):
+            found = _TOKEN.search(page, place)
+            until = found.start() if found else len(page)
+            if until > place and not (stack and stack[-1][2]):
+                parts.append(page[place:until])
+                if opened["a"]:
+                    linked += until - place
+            if not found:
                 break
-        names = {n.lower(): a or b or c for n, a, b, c in _NAMES.findall(found["rest"])}
-        article = any(t in ("article", "main") for t, _, _ in stack)
-        clutter = bool(stack and stack[-1][2]) or tag in _CLUTTER_TAGS or (
-            tag == "header" and not article) or (
-            tag not in ("body", "html", "main", "article")
-            and any(_CLUTTER.search(n) for n in names.values()))
-        kinds = sorted(re.sub(r"\d+", "#", names.get("class", "")).split())
-        step = ".".join([tag, *kinds])
-        stack.append((tag, f"{stack[-1][1]}>{step}" if stack else step, clutter))
-    yield from finished()
+            place = found.end()
+            tag = (found["tag"] or "").lower()
+            if not tag:
+                continue
+            if tag == "br":
+                parts.append(" ")
+            if tag not in _INLINE:
+                finish()
+                linked = 0
+            if found["end"]:
+                if opened[tag]:
+                    leave(next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag))
+                continue
+            if tag in _RAW and not found["rest"].endswith("/"):
+                close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, place)
+                place = close.end() if close else len(page)
+                continue
+            if tag in _VOID:
+                continue
+            closes = _ENDS.get(tag, () if tag in _INLINE else ("p",))
+            if any(opened[t] for t in closes):
+                for k in range(len(stack) - 1, -1, -1):
+                    if stack[k][0] in closes:
+                        leave(k)
+                        break
+                    if stack[k][0] in _CONTAINERS or stack[k][0] in _LISTS:
+                        break
+            names = {n.lower(): a or b or c for n, a, b, c in _NAMES.findall(found["rest"])}
+            in_article = bool(opened["article"] or opened["main"])
+            clutter = bool(stack and stack[-1][2]) or (
+                tag in _CLUTTER_TAGS and (by_name or tag != "form")) or (
+                tag == "header" and not in_article)
+            whole = tag in ("html", "body") or (tag in ("main", "article") and not in_article)
+            if by_name and not clutter and not whole:
+                clutter = any(_names_clutter(name, in_article) for n in names.values() for name in n.split())
+            path = stack[-1][1] if stack else 0
+            if tag in _CONTAINERS and not clutter:
+                kinds = sorted(re.sub(r"\d+", "#", names.get("class", "")).split())
+                path = self._path(path, ".".join([tag, *kinds]))
+            stack.append((tag, path, clutter))
+            opened[tag] += 1
+        finish()
+
+    def within(self, path: int) -> list[bool]:
+        """For each path, whether it is ``path`` or lies inside of it."""
+        found = [False] * len(self.steps)
+        for k, outer in enumerate(self.outer):
+            found[k] = k == path or (k > 0 and found[outer])
+        return found
+
+    def best(self) -> int:
+        """The path with most running text; outer ones count half for each step."""
+        scores = [0.0] * len(self.steps)
+        for path, text, linked in self.blocks:
+            weight = float(max(0, len(text) - 2 * linked))
+            while path >= 0 and weight > 0.01:
+                scores[path] += weight
+                weight /= 2
+                path = self.outer[path]
+        return max(range(len(scores)), key=lambda k: (scores[k], k))
+
+    def article(self) -> int:
+        """The path of the whole article around the best container.
+
+        That is the outermost article or main element that holds it.  Without one it is
+        the outermost container below the body that adds running text, such as a title or
+        a second column, or the body where only it does so.
+        """
+        best = self.best()
+        around = [best]
+        while self.outer[around[-1]] >= 0:
+            around.append(self.outer[around[-1]])
+        marked = [k for k in around if self.steps[k].split(".")[0] in ("article", "main")]
+        if marked:
+            return marked[-1]
+        own = [0] * len(self.steps)
+        for path, text, linked in self.blocks:
+            own[path] += max(0, len(text) - 2 * linked)
+        for k in range(len(own) - 1, 0, -1):
+            own[self.outer[k]] += own[k]
+        chosen = best
+        for k in around[1:]:
+            if own[k] > own[chosen]:
+                chosen = k
+        return chosen
+
+    def name(self, path: int) -> str:
+        """The path in words, such as ``body>div.page>article``."""
+        steps = []
+        while path > 0:
+            steps.append(self.steps[path])
+            path = self.outer[path]
+        return ">".join(reversed(steps))
+
+    def find(self, name: str) -> int | None:
+        """The number of a path given in words, if the page has it."""
+        path = 0
+        for step in name.split(">") if name else ():
+            path = self._known.get((path, step))
+            if path is None:
+                return None
+        return path
+
+    def text(self, path: int) -> str:
+        """All blocks inside of a path; outside of an article, those that are mostly links are menus."""
+        inside = self.within(path)
+        article = self.steps[path].split(".")[0] in ("article", "main")
+        best = self.within(self.best())
+        return "\n\n".join(text for at, text, linked in self.blocks if inside[at] and (
+            article or best[at] or len(text) > 2 * linked))
+
+
+def layout(page: str) -> Layout:
+    """The page's layout; if names make all of it clutter, only elements that are clutter by kind."""
+    found = Layout(page)
+    return found if found.blocks else Layout(page, by_name=False)
 
 
 def best_path(page: str) -> str | None:
-    """The path of the container with most running text; outer ones count half for each step."""
-    scores: dict[str, float] = {}
-    for paths, text, linked in blocks(page):
-        weight = float(max(0, len(text) - 2 * linked))
-        for path in reversed(paths):
-            scores[path] = scores.get(path, 0.0) + weight
-            weight /= 2
-    return max(scores, key=lambda path: (scores[path], len(path)), default=None)
+    """The path of the page's article; none if it has no text."""
+    found = layout(page)
+    return found.name(found.article()) if found.blocks else None
 
 
 def read_path(page: str, path: str | None) -> str:
-    """The main text around the containers with this path, or around the page's best one.
-
-    That is all text of the outermost article or main element that holds them.  Without
-    such an element it is their own text and all blocks beside them that are not mostly
-    links, such as a title, a lead or a second column.
-    """
-    found = list(blocks(page))
-    if not any(path in paths for paths, _, _ in found):
-        path = best_path(page)
-    around = next((paths[:paths.index(path) + 1] for paths, _, _ in found if path in paths), ())
-    article = next((outer for outer in around if _ARTICLE.search(outer)), None)
-    if article:
-        return "\n\n".join(text for paths, text, _ in found if article in paths)
-    return "\n\n".join(text for paths, text, linked in found
-                       if path is None or path in paths or len(text) > 2 * linked)
+    """The text inside of ``path``, or of the page's own article where the page has no text there."""
+    found = layout(page)
+    at = None if path is None else found.find(path)
+    return (at is not None and found.text(at)) or found.text(found.article())
 
 
 def _votes(urls: pa.Array, pages: pa.Array) -> pa.Array:

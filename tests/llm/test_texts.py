@@ -232,6 +232,46 @@ def test_main_text_holds_title_lead_columns_and_tables():
         "Before", long.strip(), long.strip(), "After"]
 
 
+def _main_text(page: str) -> list[str]:
+    return main_text.read_path(page, main_text.best_path(page)).split("\n\n")
+
+
+@pytest.mark.parametrize("outer", ["class='content has-sidebar'", "class='layout no-sidebar'", "class=sidebar",
+                                   "id='search-engines'", "id='side-effects'", "id=aspnetForm"])
+def test_names_that_only_contain_clutter_words_keep_their_text(outer):
+    for tag in ("div", "section", "form"):
+        assert _main_text(f"<body><{tag} {outer}><h1>Title</h1><p>{'word ' * 30}</{tag}>") == [
+            "Title", ("word " * 30).strip()]
+
+
+def test_article_headers_stay_and_comments_and_footers_go():
+    long = ("word " * 30).strip()
+    said = "<article class='comment'><p>I disagree with every single word of it, I really do</article>"
+    for head in ("<div class='entry-header'>", "<div class='article-header'>", "<div class=header>", "<header>"):
+        assert _main_text(f"<body><div class=site-header>Site</div><article>{head}<h1>Title</h1></div></header>"
+                          f"<p>{long}</p>{said}</article><footer>End</footer>") == ["Title", long]
+    assert _main_text(f"<body><div class=story><h1>Title</h1><p>{long}</div>"
+                      "<div class='copyright'>All rights reserved, 2024</div>") == ["Title", long]
+
+
+def test_the_path_that_most_pages_of_a_host_favour_decides(spark):
+    page = "<body><div class='text'><p>{0}</div><div class='notes'><p>{1}</div></body>"
+    rows = [(k, "http://a.example/x", page.format("word " * 40, "")) for k in range(3)]
+    rows += [(9, "http://a.example/y", page.format("Short.", "note " * 40)),
+             (10, "http://b.example/y", page.format("Short.", "note " * 40))]
+    out = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out[9] == "Short." and out[10].startswith("Short.\n\nnote")
+
+
+def test_deep_pages_take_linear_time():
+    import time
+    page = "<div class=a>" * 8000 + "text" + "</b>" * 8000
+    start = time.perf_counter()
+    assert _main_text(page) == ["text"]
+    assert time.perf_counter() - start < 2
+
+
 def test_quality_and_toxicity_are_learned_from_labels(spark):
     draw = random.Random(5)
     rows, labels = [], []
