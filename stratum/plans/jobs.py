@@ -178,10 +178,11 @@ def silver_load_counts(spark: SparkSession, data_dir: str, lake: Lake | None = N
                                for n in ("states", "cities", "goals", "students")})
 
 
-def quality_report(spark: SparkSession, lake: Lake, city_directory: DataFrame) -> DataFrame:
+def quality_report(spark: SparkSession, lake: Lake, city_directory: DataFrame,
+                   layer: str = CLEAN) -> DataFrame:
     """The clean-layer checks over written tables: four (check, table_name,
     violations) rows, all expected to be zero.  Reports only."""
-    t = {n: lake.read(spark, CLEAN, n) for n in ("states", "cities", "goals", "students")}
+    t = {n: lake.read(spark, layer, n) for n in ("states", "cities", "goals", "students")}
     checks = [
         ("unmatched_states", "states", quality.check_unmatched(t["states"], "state_name")),
         ("unmatched_cities", "cities", quality.check_unmatched(t["cities"], "city_name")),
