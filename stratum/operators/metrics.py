@@ -1,6 +1,6 @@
 """Analytical operators: pass rates, means, trends, goal gaps and rankings.
 
-Rates are additive in four parts (students, passed, weight of all rows,
+Rates are additive in a few parts (students, passed, weight of all rows,
 weight of passed rows), so every coarser level is computed by re-aggregating
 a finer level.  Large inputs are reduced to one row per (city, year) with
 partial (map-side) aggregation first; only that small result is joined to a
@@ -16,37 +16,44 @@ from pyspark.sql import functions as F
 
 from stratum.functions.columns import safe_ratio
 
-PARTS = ("students", "passed", "w_all", "w_passed")
+PARTS = ("students", "passed", "w_all", "w_passed", "x_all", "x_passed")
 
 # Weights are summed as exact decimals: the sum does not depend on the order
 # in which partial aggregates meet, so results are the same for any
 # partitioning and equal rates tie exactly.
+# Weights too large or too small for such a decimal are summed as doubles beside it.
 EXACT_WEIGHT = "decimal(38,18)"
+EXACT_FROM, EXACT_TO = 1e-6, 1e15
 
 
 def rate_parts(students: DataFrame, by: Sequence[str], passed: str = "passed",
                weight: str = "weight", extra: Sequence[Column] = ()) -> DataFrame:
     """Additive parts of the literacy rate per ``by`` group (NULLs group),
     plus any ``extra`` aggregates computed in the same pass."""
-    p, w = F.col(passed), F.col(weight).cast(EXACT_WEIGHT)
+    p, size = F.col(passed), F.abs(F.col(weight))
+    exact = (size == 0) | size.between(EXACT_FROM, EXACT_TO)
+    w = F.when(exact, F.col(weight).try_cast(EXACT_WEIGHT))
+    x = F.when(~exact, F.col(weight).cast("double"))
     zero = F.lit(0).cast(EXACT_WEIGHT)
     return students.groupBy(*by).agg(
         F.count(F.lit(1)).alias("students"),
         F.count_if(p).alias("passed"),
         F.sum(w).alias("w_all"),
         F.coalesce(F.sum(F.when(p, w).otherwise(zero)), zero).alias("w_passed"),
+        F.coalesce(F.sum(x), F.lit(0.0)).alias("x_all"),
+        F.coalesce(F.sum(F.when(p, x)), F.lit(0.0)).alias("x_passed"),
         *extra,
     )
 
 
 def rollup_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Re-aggregate rate parts to the coarser grouping ``by``."""
-    return parts.groupBy(*by).agg(
-        F.sum("students").alias("students"),
-        F.sum("passed").alias("passed"),
-        F.sum("w_all").alias("w_all"),
-        F.sum("w_passed").alias("w_passed"),
-    )
+    return parts.groupBy(*by).agg(*(F.sum(p).alias(p) for p in PARTS))
+
+
+def total_weight(exact: str = "w_all", extreme: str = "x_all") -> Column:
+    """The weight that two parts make up, as a double; zero when no row has a weight."""
+    return F.coalesce(F.col(exact).cast("double"), F.lit(0.0)) + F.col(extreme)
 
 
 def rates_from_parts(parts: DataFrame, by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -59,8 +66,8 @@ def rates_from_parts(parts: DataFrame, by: Sequence[str], keep: Sequence[str] =
         .alias("rate"),
         # Ratio first, then scale: a group where every weighted row passed
         # gets exactly 100.0 (and none exactly 0.0), so equal rates tie.
-        (F.lit(100.0) * F.try_divide(F.col("w_passed").cast("double"),
-                                     F.col("w_all").cast("double"))).alias("weighted_rate"),
+        (F.lit(100.0) * F.try_divide(total_weight("w_passed", "x_passed"), total_weight()))
+        .alias("weighted_rate"),
     )
 
 

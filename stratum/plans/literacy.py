@@ -217,9 +217,9 @@ def city_rate_intervals(students: DataFrame, min_effective: float = 30.0) -> Dat
     w = F.col("weight").cast("double")
     parts = metrics.rate_parts(students, ["city_id", "yr"],
                                extra=[F.sum(w * w).cast("double").alias("w2")])
-    rates = metrics.rates_from_parts(parts, ["city_id", "yr"], keep=["w_all", "w2"])
+    rates = metrics.rates_from_parts(parts, ["city_id", "yr"], keep=["w_all", "x_all", "w2"])
     n = F.col("students").cast("double")
-    n_eff = F.try_divide(F.col("w_all").cast("double") * F.col("w_all").cast("double"), F.col("w2"))
+    n_eff = F.try_divide(metrics.total_weight() * metrics.total_weight(), F.col("w2"))
     lo, hi = wilson_bounds(F.col("passed") / n, n)
     wlo, whi = wilson_bounds(F.col("weighted_rate") / F.lit(100.0), F.col("effective_n"))
     return (rates.withColumn("effective_n", n_eff)

@@ -285,3 +285,14 @@ def test_reconcile_counts_rows(spark):
     after = before.where("a % 2 = 0")
     r = quality.reconcile(before, after).first()
     assert (r.rows_before, r.rows_after, r.discarded) == (7, 4, 3)
+
+
+def test_rates_hold_for_weights_of_any_size(spark):
+    rows = [("huge", 1e20, True), ("huge", 3e20, False), ("tiny", 1e-19, True), ("tiny", 1e-19, False),
+            ("mixed", 1.0, True), ("mixed", 3.0, False), ("mixed", 1e-30, False), ("none", None, True),
+            ("zero", 0.0, True)]
+    table = spark.createDataFrame(rows, "k string, weight double, passed boolean")
+    parts = metrics.rate_parts(table, ["k"])
+    for found in (parts, metrics.rollup_parts(parts, ["k"])):
+        rates = {r.k: r.weighted_rate for r in metrics.rates_from_parts(found, ["k"]).collect()}
+        assert rates == {"huge": 25.0, "tiny": 50.0, "mixed": 25.0, "none": None, "zero": None}

@@ -82,16 +82,23 @@ def test_quarantine_reasons(spark):
     assert [r.student_id for r in ok] == ["ok"]
 
 
-def test_distinct_events_across_files(spark):
-    root, landing, lake = fresh(spark)
-    lake.ensure_layer(spark, RAW)
-    table = lake.table_name(RAW, "distinct")
-    land(landing, "d1.json", event("a"), "{bad", event("a"))
-    drain(stateful.distinct_events(spark, landing, table, f"{root}/ckpt"))
-    land(landing, "d2.json", event("a"), "{worse", event("b"))
-    drain(stateful.distinct_events(spark, landing, table, f"{root}/ckpt"))
-    rows = lake.read(spark, RAW, "distinct").collect()
-    assert sorted(str(r.student_id) for r in rows) == ["None", "a", "b"]
+def test_distinct_events_across_files_and_replays(spark):
+    root, landing, _ = fresh(spark)
+
+    def run() -> list[str]:
+        drain(stateful.distinct_events(spark, landing, f"{root}/distinct", f"{root}/ckpt"))
+        return sorted(f"{r.student_id} {r.score}" for r in stateful.read_distinct(
+            spark, f"{root}/distinct").collect())
+
+    land(landing, "d1.json", event("a"), "{bad", event("a"), event("z", score=0.0))
+    assert run() == ["None None", "a 750.0", "z 0.0"]
+    land(landing, "d2.json", event("a"), "{worse", event("b"), event("b", ts="no time"),
+         event("b", ts="2025-03-02T10:00:00+00:00"), event("z", score=-0.0))
+    expected = ["None None", "a 750.0", "b 750.0", "b 750.0", "b 750.0", "z 0.0"]
+    assert run() == expected
+    for name in ("1", ".1.crc"):  # as if the batch had been broken off at its end
+        os.remove(f"{root}/ckpt/commits/{name}")
+    assert run() == expected
 
 
 def test_city_day_counts_use_utc_dates(spark):
@@ -227,7 +234,7 @@ def test_distinct_events_within_a_window(spark):
     lake.ensure_layer(spark, RAW)
     table = lake.table_name(RAW, "recent_distinct")
     land(landing, "r1.json", event("a"), event("a"), event("b", ts="bad"), event("b", ts="bad"))
-    drain(stateful.distinct_events(spark, landing, table, f"{root}/ckpt", within="2 days"))
+    drain(stateful.recently_distinct_events(spark, landing, table, f"{root}/ckpt", "2 days"))
     rows = sorted((r.student_id, r.event_ts) for r in lake.read(spark, RAW, "recent_distinct").collect())
     # repeats with a readable event time collapse; untimed ones pass through
     assert rows == [("a", "2025-03-01T10:00:00+00:00"), ("b", "bad"), ("b", "bad")]
@@ -301,3 +308,18 @@ def test_finished_files_move_to_the_archive(spark):
     kept = {f for _, _, files in os.walk(f"{root}/archive") for f in files if f.endswith(".json")}
     waiting = {f for f in os.listdir(landing) if f.endswith(".json")}
     assert kept | waiting == set(names) and not kept & waiting and kept
+
+
+def test_large_buckets_are_written_by_several_tasks(spark):
+    root, landing, _ = fresh(spark)
+    columns = ("student_id string, city_id string, school_id string, yr int, network string, "
+               "score string, weight double")
+    table = stateful.CleanStudentsTable(spark, f"{root}/students", buckets=1, rows_per_task=50)
+    table.build(spark.createDataFrame([(f"s{k}", f"c{k % 3}", "k", 2025, "m", "700", 1.0) for k in range(400)],
+                                      columns))
+    land(landing, "a.json", event("s1", score=760.0, weight=2.0), event("new"))
+    drain(stateful.upsert_students(spark, landing, table, f"{root}/ckpt"))
+    rows = table.read()
+    assert rows.count() == 401 and rows.where("student_id = 's1' and passed").count() == 1
+    per_file = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_file) >= 7 and max(per_file) <= 100
