@@ -5,7 +5,8 @@ returns a DataFrame.  Jobs that publish a table write it into a ``Lake``
 below ``spark.checkpoint.dir`` and return a scan of what was written.  By
 default each call gets a namespace of its own, so a job never replaces files
 it did not write; pass ``lake=Lake.from_session(spark)`` (or any ``Lake``)
-to publish into a stable lake, where a rerun replaces the snapshots.
+to publish into a stable lake, where a rerun replaces the snapshots.  Jobs on
+student results start from that lake's clean students table if it stores one.
 """
 
 from __future__ import annotations
@@ -225,92 +226,95 @@ def score_parse_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None
 
 # ------------------------------------------------------ analytical layer
 
-def _students(spark, data_dir) -> DataFrame:
+def _students(spark, data_dir, lake: Lake | None = None) -> DataFrame:
+    """The clean students table: the one that ``lake`` stores, else cleaned from the raw results."""
+    if lake is not None and lake.exists(spark, CLEAN, "students"):
+        return lake.read(spark, CLEAN, "students")
     return L.clean_students(Inputs(spark, data_dir).assessments)
 
 
 def city_pass_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the city literacy indicator (plain and weighted) to the analytical layer."""
     return _write_and_read(spark, _lake(spark, lake), GOLD, "city_rates",
-                           L.city_rates(_students(spark, data_dir)))
+                           L.city_rates(_students(spark, data_dir, lake)))
 
 
-def network_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_pass_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Literacy indicator per city, year and exact network text."""
-    return L.network_rates(_students(spark, data_dir))
+    return L.network_rates(_students(spark, data_dir, lake))
 
 
-def state_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_pass_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Literacy indicator per state and year, cities placed through the directory."""
-    return L.state_rates(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
+    return L.state_rates(_students(spark, data_dir, lake), Inputs(spark, data_dir).city_directory)
 
 
-def region_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_pass_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Literacy indicator per region and year, for the regional comparison."""
-    return L.region_rates(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
+    return L.region_rates(_students(spark, data_dir, lake), Inputs(spark, data_dir).city_directory)
 
 
-def national_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_pass_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """National literacy indicator per year."""
-    return L.national_rates(_students(spark, data_dir))
+    return L.national_rates(_students(spark, data_dir, lake))
 
 
-def city_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_rate_interval(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """95% intervals of each city-year rate and a small-sample flag."""
-    return L.city_rate_intervals(_students(spark, data_dir))
+    return L.city_rate_intervals(_students(spark, data_dir, lake))
 
 
-def school_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_pass_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Literacy indicator per school and year."""
-    return L.school_rates(_students(spark, data_dir))
+    return L.school_rates(_students(spark, data_dir, lake))
 
 
-def student_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_trajectory(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Score and literacy change between a student's consecutive observed years."""
-    return L.student_trajectory(_students(spark, data_dir))
+    return L.student_trajectory(_students(spark, data_dir, lake))
 
 
-def weighted_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_mean_score(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Plain and weight-weighted mean score per city and year."""
-    return L.mean_scores(_students(spark, data_dir))
+    return L.mean_scores(_students(spark, data_dir, lake))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Results and passes per state, year and 25-point score band."""
-    return L.score_histogram(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
+    return L.score_histogram(_students(spark, data_dir, lake), Inputs(spark, data_dir).city_directory)
 
 
-def city_rate_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_rate_evolution(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Change of each city's rates since its previous observed year."""
-    return L.rate_evolution(L.city_rates(_students(spark, data_dir)), "city_id")
+    return L.rate_evolution(L.city_rates(_students(spark, data_dir, lake)), "city_id")
 
 
-def state_rate_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_rate_evolution(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Change of each state's rates since its previous observed year."""
-    rates = L.state_rates(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
+    rates = L.state_rates(_students(spark, data_dir, lake), Inputs(spark, data_dir).city_directory)
     return L.rate_evolution(rates, "state_code")
 
 
-def city_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_rate_projection(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Straight-line weighted-rate trend per city, projected to 2030."""
-    return L.rate_projection(L.city_rates(_students(spark, data_dir)))
+    return L.rate_projection(L.city_rates(_students(spark, data_dir, lake)))
 
 
-def _city_gaps(spark, data_dir) -> DataFrame:
+def _city_gaps(spark, data_dir, lake) -> DataFrame:
     src = Inputs(spark, data_dir)
-    return L.city_goal_gap(L.city_rates(_students(spark, data_dir)), src.city_goals)
+    return L.city_goal_gap(L.city_rates(_students(spark, data_dir, lake)), src.city_goals)
 
 
 def goal_vs_actual_city(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish each city-year weighted rate against its municipal goal (gap, met)."""
     return _write_and_read(spark, _lake(spark, lake), GOLD, "city_goal_gap",
-                           _city_gaps(spark, data_dir))
+                           _city_gaps(spark, data_dir, lake))
 
 
-def network_goal_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_goal_gap(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each school network's weighted rate per city and year against its own goal."""
     src = Inputs(spark, data_dir)
-    return L.network_goal_gap(_students(spark, data_dir), src.city_goals, src.city_network_goals)
+    return L.network_goal_gap(_students(spark, data_dir, lake), src.city_goals, src.city_network_goals)
 
 
 def goal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,56 +323,61 @@ def goal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.goal_revisions(L.long_goals(src.national_goals, src.state_goals, src.city_goals))
 
 
-def goal_vs_actual_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_vs_actual_state(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each state-year weighted rate against its all-networks goal."""
     src = Inputs(spark, data_dir)
-    rates = L.state_rates(_students(spark, data_dir), src.city_directory)
+    rates = L.state_rates(_students(spark, data_dir, lake), src.city_directory)
     return L.state_goal_gap(rates, src.state_goals)
 
 
-def goal_vs_actual_national(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_vs_actual_national(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The national weighted rate per year against the national goal."""
     src = Inputs(spark, data_dir)
-    return L.national_goal_gap(L.national_rates(_students(spark, data_dir)), src.national_goals)
+    return L.national_goal_gap(L.national_rates(_students(spark, data_dir, lake)), src.national_goals)
 
 
-def goal_required_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_required_pace(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Yearly weighted-rate gain each city still needs to reach its 2030 goal."""
     src = Inputs(spark, data_dir)
-    return L.required_pace(L.city_rates(_students(spark, data_dir)), src.city_goals)
+    return L.required_pace(L.city_rates(_students(spark, data_dir, lake)), src.city_goals)
 
 
-def goal_status_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_status_counts_by_state(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Cities that met, missed or could not be judged, per state and year."""
-    return L.goal_status_by_state(_city_gaps(spark, data_dir),
+    return L.goal_status_by_state(_city_gaps(spark, data_dir, lake),
                                   Inputs(spark, data_dir).city_directory)
 
 
-def goal_shortfall_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_shortfall_top_cities(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The ten cities furthest below their goal per state and year."""
-    return L.goal_shortfall(_city_gaps(spark, data_dir), Inputs(spark, data_dir).city_directory)
+    return L.goal_shortfall(_city_gaps(spark, data_dir, lake), Inputs(spark, data_dir).city_directory)
 
 
-def city_rank_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_rank_within_state(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Cities ranked by weighted rate within their state and year."""
-    return L.rank_within_state(L.city_rates(_students(spark, data_dir)),
+    return L.rank_within_state(L.city_rates(_students(spark, data_dir, lake)),
                                Inputs(spark, data_dir).city_directory)
 
 
-def top_cities_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cities_by_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Per year, the twenty best weighted rates among cities with 30+ children."""
-    return L.top_cities(L.city_rates(_students(spark, data_dir)))
+    return L.top_cities(L.city_rates(_students(spark, data_dir, lake)))
 
 
-def region_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_inequality(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each region's weighted rate against the nation and the spread of its states."""
     src = Inputs(spark, data_dir)
-    return L.region_inequality(_students(spark, data_dir), src.city_directory, src.state_directory)
+    return L.region_inequality(_students(spark, data_dir, lake), src.city_directory, src.state_directory)
 
 
-def score_inequality_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_gap_drivers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """How far each region's gap to the nation comes from its mix of networks or from results within them."""
+    return L.region_gap_drivers(_students(spark, data_dir, lake), Inputs(spark, data_dir).city_directory)
+
+
+def score_inequality_sources(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """How much of the inequality in scores lies between places, and how much within schools."""
-    students, seen = _count(_students(spark, data_dir), "scored")
+    students, seen = _count(_students(spark, data_dir, lake), "scored")
     schools = L.school_scores(students, Inputs(spark, data_dir).city_directory).checkpoint()
     used = schools.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     log.info("score inequality: %d results left out for want of a school or a listed city",
@@ -376,15 +385,15 @@ def score_inequality_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.score_inequality(schools)
 
 
-def indicator_vs_student_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_vs_student_rate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Published city indicator against the rate computed from student results."""
     return L.indicator_vs_students(Inputs(spark, data_dir).city_indicators,
-                                   _students(spark, data_dir))
+                                   _students(spark, data_dir, lake))
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Approximate score quartiles and median per state and year."""
-    return L.approx_quantiles(_students(spark, data_dir), Inputs(spark, data_dir).city_directory)
+    return L.approx_quantiles(_students(spark, data_dir, lake), Inputs(spark, data_dir).city_directory)
 
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,10 +458,10 @@ def goal_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
                                  quality.key_uniqueness(goals, [*entity, "yr", "network"], "full"))
 
 
-def student_city_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_city_orphans(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean student results whose city is not in the directory."""
     src = Inputs(spark, data_dir)
-    return clean_orphans(_students(spark, data_dir), src.city_directory)
+    return clean_orphans(_students(spark, data_dir, lake), src.city_directory)
 
 
 def clean_orphans(students: DataFrame, directory: DataFrame) -> DataFrame:
@@ -545,15 +554,15 @@ def gold_dashboard_extract(spark: SparkSession, data_dir: str, lake: Lake | None
     from stratum.plans import gold
     src = Inputs(spark, data_dir)
     return _write_and_read(spark, _lake(spark, lake), GOLD, "city_dashboard",
-                           gold.dashboard(_students(spark, data_dir), src.city_goals,
+                           gold.dashboard(_students(spark, data_dir, lake), src.city_goals,
                                           src.city_directory, src.state_directory))
 
 
-def goal_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_risk_backtest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each city's risk of missing its 2025 goal, from what was known in 2024, beside the outcome."""
     from stratum.plans import gold
     src = Inputs(spark, data_dir)
-    scores, auc = gold.risk_backtest(_students(spark, data_dir), src.city_goals,
+    scores, auc = gold.risk_backtest(_students(spark, data_dir, lake), src.city_goals,
                                      src.city_indicators, 2025)
     log.info("risk of missing the 2025 goal: area under ROC %.3f", auc)
     return scores
@@ -563,7 +572,7 @@ def goal_miss_risk_model(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Train a goal-miss model on judged city-years and publish every city-year's risk."""
     from stratum.plans import gold
     src = Inputs(spark, data_dir)
-    scores, auc = gold.goal_miss_risk(_students(spark, data_dir), src.city_goals,
+    scores, auc = gold.goal_miss_risk(_students(spark, data_dir, lake), src.city_goals,
                                       src.city_indicators)
     log.info("goal-miss risk model: held-out area under ROC %.3f", auc)
     return _write_and_read(spark, _lake(spark, lake), GOLD, "city_goal_risk", scores)

@@ -395,6 +395,44 @@ def top_cities(rates: DataFrame, n: int = 20, min_students: int = 30) -> DataFra
     return ranked.select("yr", "rank", "city_id", "weighted_rate", "students")
 
 
+def region_gap_drivers(students: DataFrame, city_dir: DataFrame) -> DataFrame:
+    """Why a region's weighted rate differs from the nation's, by school network.
+
+    A region may have more children in networks that do well (``share_effect``) or
+    better results within them (``rate_effect``).  Each difference counts at the mean of
+    region and nation, so a region's effects add up to its gap.  Every region is
+    compared in all networks that the nation has that year; one that the region lacks has
+    share 0 and the nation's rate.  Only results with a weight count; ``network`` is read
+    in lower case without surrounding blanks."""
+    named = students.where(F.col("weight").isNotNull()).withColumn("network", F.lower(F.trim("network")))
+    # One row per city, year and network; all levels below are rolled up from it.
+    parts = metrics.rate_parts(named, ["city_id", "yr", "network"]).checkpoint()
+    placed = metrics.assign(parts, city_region(city_dir), "city_id")
+
+    def shares(rows: DataFrame, by: list[str], side: str) -> DataFrame:
+        sums = metrics.rollup_parts(rows, [*by, "yr", "network"]).withColumn("_weight", metrics.total_weight())
+        whole = rows.groupBy(*by, "yr").agg(F.sum("w_all").alias("w_all"), F.sum("x_all").alias("x_all")) \
+            .select(*by, "yr", metrics.total_weight().alias("_whole"))
+        return sums.join(whole, [*by, "yr"]).select(
+            *by, "yr", "network", F.try_divide("_weight", "_whole").alias(f"{side}_share"),
+            (F.lit(100.0) * F.try_divide(metrics.total_weight("w_passed", "x_passed"), F.col("_weight")))
+            .alias(f"{side}_rate"))
+
+    nation = shares(parts, [], "all")
+    region = shares(placed.where(F.col("region_name").isNotNull()), ["region_name"], "own").withColumnsRenamed(
+        {"region_name": "_region", "yr": "_yr", "network": "_network"})
+    every = region.select(F.col("_region").alias("region_name"), F.col("_yr").alias("yr")).distinct().join(nation, "yr")
+    both = every.join(region, (F.col("region_name") == F.col("_region")) & (F.col("yr") == F.col("_yr"))
+                      & F.col("network").eqNullSafe(F.col("_network")), "left")
+    missing = F.col("_region").isNull()
+    share = F.when(missing, 0.0).otherwise(F.col("own_share"))
+    rate = F.when(missing, F.col("all_rate")).otherwise(F.col("own_rate"))
+    return both.select(
+        "region_name", "yr", "network",
+        ((share - F.col("all_share")) * (rate + F.col("all_rate")) / 2).alias("share_effect"),
+        ((rate - F.col("all_rate")) * (share + F.col("all_share")) / 2).alias("rate_effect"))
+
+
 def region_inequality(students: DataFrame, city_dir: DataFrame, state_dir: DataFrame) -> DataFrame:
     """Each region's weighted rate against the nation and the spread of its
     states' rates.  The per-(city, year) rate parts are computed once and cut
