@@ -2,7 +2,9 @@
 
 A stage takes the documents that its predecessor kept and returns those that it keeps;
 the last one returns where each token piece stands.  Stages read labels, where they
-need them, from the folder of the input tables.
+need them, from the folder of the input tables.  All columns of the documents pass
+through unchanged, whatever their names; only cut texts and their ``n_chars`` change.
+A null text counts as an empty one and stays null.
 """
 
 from __future__ import annotations
@@ -27,17 +29,22 @@ def _raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and the whole rows apart from any that it adds."""
+    return docs.select(*used, F.struct("*").alias("_row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of low quality."""
     model = quality.fit_quality(_raw(spark, sf_dir), _labels(spark, sf_dir))
-    return quality.score_quality(docs, model, "_quality").where(
-        F.col("_quality") >= QUALITY).select(*docs.columns)
+    return quality.score_quality(_packed(docs, "text"), model).where(
+        F.col("score") >= QUALITY).select("_row.*")
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
     model = toxicity.fit_toxicity(_raw(spark, sf_dir), _labels(spark, sf_dir))
-    return toxicity.grade_toxicity(docs, model).where(~F.col("toxic")).select(*docs.columns)
+    return toxicity.grade_toxicity(_packed(docs, "text"), model).where(~F.col("toxic")).select("_row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +55,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; documents of which nothing is left go."""
-    cut = repeats.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    changed = F.col("n_removed") > 0
-    return cut.withColumn("n_chars", F.when(changed, F.char_length("text").cast("long"))
-                          .otherwise(F.col("n_chars"))).select(*docs.columns)
+    rest = docs.select("doc_id", "text", F.struct(
+        *(c for c in docs.columns if c != "text")).alias("_row"))
+    cut = repeats.remove_repeats(rest).where("n_removed = 0 or n_removed < n_words")
+    length = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("_row.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": length}
+    return cut.select(*((changed[c] if c in changed else F.col("_row")[c]).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
