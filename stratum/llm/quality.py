@@ -8,8 +8,10 @@ model with hinge loss is fitted to the scaled indicators by dual coordinate desc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 from stratum.llm.shipping import ship_code
 from stratum.llm.spans import BLANK, byte_view, distinct, mix, pieces, span_hashes, word_spans
 
+Model = TypeVar("Model")
+
 #: Indicators are hashed into this many columns.
 COLUMNS = 1 << 18
 #: Labelled texts that a model is fitted on, at most.
@@ -172,12 +176,27 @@ def fit(texts: pa.Array, labels: np.ndarray, columns: int = COLUMNS, cost: float
     return LinearModel(weights, offset, slope, shift)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pa.Table:
-    """At most ``rows`` labelled texts, chosen by a hash of the id, as ``text`` and ``label``."""
-    known = labels.select("doc_id", F.col(label).alias("label")).where("label is not null")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label").toArrow())
+def fit_labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int,
+                 fit: Callable[[pa.ChunkedArray, np.ndarray], Model]) -> Model:
+    """What ``fit`` makes of at most ``rows`` labelled texts, chosen by a hash of the id.
+
+    One task reads the sample and fits the model; the driver only receives the model.
+    """
+    ship_code(docs.sparkSession)
+    known = labels.select("doc_id", F.col(label).cast("long").alias("label")).where("label is not null")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = known.orderBy(*order).limit(rows)
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .repartition(1).sortWithinPartitions(*order).select("text", "label"))
+    nothing = pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int64())})
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.concat_tables([nothing, *(pa.Table.from_batches([b]).cast(nothing.schema) for b in batches)])
+        model = fit(table["text"], table["label"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    fitted = sample.mapInArrow(work, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(nothing["text"], nothing["label"].to_numpy())
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LinearModel:
@@ -186,8 +205,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lin
     It is fitted on ``sample`` labelled texts at most.  Without any labels, or with one
     kind only, every text gets the same score.
     """
-    known = labelled_sample(docs, labels, "quality", sample)
-    return fit(known["text"], known["label"].to_numpy())
+    return fit_labelled(docs, labels, "quality", sample, fit)
 
 
 def score_quality(docs: DataFrame, model: LinearModel, score: str = "score") -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from stratum.llm.quality import labelled_sample
+from stratum.llm.quality import fit_labelled
 from stratum.llm.shipping import ship_code
 from stratum.llm.spans import NOT_ALNUM, byte_view, distinct, pieces, span_hashes, word_spans
 
@@ -177,8 +177,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Or
 
     It is fitted on ``sample`` labelled texts at most.
     """
-    known = labelled_sample(docs, labels, "toxic", sample)
-    return fit(known["text"], known["label"].to_numpy())
+    return fit_labelled(docs, labels, "toxic", sample, fit)
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
