@@ -28,6 +28,8 @@ WORDS, SIMILARITY, BANDS, DEPTH = 5, 0.8, 20, 4
 WHOLE, LEADERS = 32, 4
 #: Texts in a block of a larger bucket, and shingles that two blocks are compared by at a time.
 BLOCK, COLUMNS = 256, 4096
+#: Tasks, at most, that the copies of one text are dealt over.
+SHARES = 256
 
 _NEXT, _DART = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -258,9 +260,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
                .applyInArrow(_block_links(similarity), "a long, b long").distinct().checkpoint())
     if not further.isEmpty():
         classes = components(classes.union(further))
-    classes = classes.select(F.col("node").alias("first_id"), "component")
-    return (sketches.select("doc_id", "digest")
-            .join(texts.select("digest", F.col("doc_id").alias("first_id")), "digest")
-            .join(classes, "first_id", "left")
-            .select("doc_id", F.coalesce("component", "first_id").alias("class_id"))
+    classes = classes.select(F.struct(F.col("node").alias("doc_id")).alias("first"), "component")
+    # A text can have any number of copies, so those of one text are dealt over several tasks.
+    dealt = sketches.select("doc_id", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).alias("share"))
+    named = (dealt.groupBy("digest")
+             .agg(F.min(F.struct("doc_id")).alias("first"), F.collect_set("share").alias("shares"))
+             .join(classes, "first", "left")
+             .select("digest", F.explode("shares").alias("share"),
+                     F.coalesce("component", "first.doc_id").alias("class_id")))
+    return (dealt.join(named, ["digest", "share"]).select("doc_id", "class_id")
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
