@@ -118,13 +118,22 @@ def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, int]]:
 
 def _messages(values: np.ndarray, docs: np.ndarray | None, chunk: int, buckets: int) -> pa.Table:
     """Values dealt out to buckets by their hash, one row for each bucket."""
-    bucket = (values >> np.uint64(20)) % np.uint64(buckets)
+    bucket = ((values >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((bucket,)) if docs is None else np.lexsort((docs, bucket))
-    ends = np.append(0, np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets)))
-    values, docs = values[order], None if docs is None else docs[order]
-    rows = [(k, chunk, values[a:b].tobytes(), b"" if docs is None else docs[a:b].tobytes())
-            for k, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
-    return pa.Table.from_pylist([dict(zip(_MESSAGE.names, row, strict=True)) for row in rows], _MESSAGE)
+    names, starts = np.unique(bucket[order], return_index=True)
+    return pa.table([
+        pa.array(names, pa.int32()), pa.array(np.full(len(names), chunk), pa.int32()),
+        _packed(values[order], starts),
+        _packed(np.zeros(0, np.int64) if docs is None else docs[order], starts * (docs is not None))],
+        schema=_MESSAGE)
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of 64-bit ``values`` that begins at ``starts``."""
+    ends = np.append(starts, len(values)) * 8
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [
+        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]
+        ).cast(pa.binary())
 
 
 _MESSAGE = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("values", pa.binary()),
@@ -135,7 +144,7 @@ _REPLY_TYPE = "chunk int, values binary"
 
 
 def _read(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+    return byte_view(table.column(column))[0].view(kind)
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -145,8 +154,8 @@ def _answer(table: pa.Table) -> pa.Table:
     values that another chunk has in an earlier document.
     """
     values = _read(table, "values", np.uint64)
-    chunks = np.array(table.column("chunk").to_pylist(), np.int64)
-    owner = np.repeat(chunks, [len(v) // 8 for v in table.column("values").to_pylist()])
+    owner = np.repeat(table.column("chunk").to_numpy(),
+                      pc.binary_length(table.column("values")).to_numpy() // 8)
     order = np.argsort(values, kind="stable")
     ranked = values[order]
     fresh = np.append(True, ranked[1:] != ranked[:-1])
@@ -161,9 +170,7 @@ def _answer(table: pa.Table) -> pa.Table:
     order = np.argsort(owner, kind="stable")
     ranked, owner = ranked[order], owner[order]
     names, starts = np.unique(owner, return_index=True)
-    return pa.Table.from_pylist(
-        [{"chunk": int(name), "values": part.tobytes()}
-         for name, part in zip(names, np.split(ranked, starts[1:]), strict=False)], _REPLY)
+    return pa.table([pa.array(names, pa.int32()), _packed(ranked, starts)], schema=_REPLY)
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
