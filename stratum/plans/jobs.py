@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stratum.functions.columns import parse_number
 from stratum.operators import clean, combine, events, quality
 from stratum.plans import literacy as L
+from stratum.plans import research
 from stratum.sources.inputs import BATCH_SOURCES, RAW_INPUTS, read_input
 from stratum.sources.lake import CLEAN, GOLD, RAW, Lake, stamp_lineage
 
@@ -274,6 +275,22 @@ def student_trajectory(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return L.student_trajectory(_students(spark, data_dir, lake))
 
 
+def school_growth(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """How far each school's children get compared with others who started from the same score."""
+    return research.school_growth(_students(spark, data_dir, lake))
+
+
+def anonymous_results_release(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Single results for research, each under the smallest place that hides it among ten.
+
+    How many results had to be withheld is logged."""
+    students = _students(spark, data_dir, lake)
+    levels = research.release_levels(students, Inputs(spark, data_dir).city_directory)
+    withheld = levels.where("level is null").agg(F.sum("n")).first()[0] or 0
+    log.info("results withheld: %d", withheld)
+    return research.release_results(students, levels)
+
+
 def weighted_mean_score(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Plain and weight-weighted mean score per city and year."""
     return L.mean_scores(_students(spark, data_dir, lake))

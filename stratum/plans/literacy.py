@@ -259,12 +259,16 @@ def mean_scores(students: DataFrame) -> DataFrame:
         "city_id", "yr", "students", "mean_score", "weighted_mean_score")
 
 
+def score_band(score: Column, width: int = 25) -> Column:
+    """Where the band of ``width`` points begins that holds ``score``."""
+    # Beyond 2^53 doubles are further apart than a band, so the score is its own start.
+    return F.when(F.abs(score) < 2.0 ** 53, (F.floor(score / width) * width)
+                  .cast("double")).otherwise(score)
+
+
 def score_histogram(students: DataFrame, directory: DataFrame, width: int = 25) -> DataFrame:
     """Results and passes per (state_code, yr, band of ``width`` points)."""
-    # Beyond 2^53 doubles are further apart than a band, so the score is its own start.
-    band = F.when(F.abs("score") < 2.0 ** 53, (F.floor(F.col("score") / width) * width)
-                  .cast("double")).otherwise(F.col("score"))
-    banded = students.withColumn("bin_start", band)
+    banded = students.withColumn("bin_start", score_band(F.col("score"), width))
     per_city = banded.groupBy("city_id", "yr", "bin_start").agg(
         F.count(F.lit(1)).alias("students"), F.count_if("passed").alias("passed"))
     placed = metrics.assign(per_city, city_state(directory), "city_id")
