@@ -5,6 +5,9 @@ cells of a grid there, as wide as the greatest distance of a link.  The sequence
 cut into blocks, and two blocks are joined only if their projections come that
 close: a projection never lengthens a distance, so no link is lost.  A join halves
 its blocks again and skips the parts that are provably too far apart.
+
+The blocks are stored once.  Each task reads the two stretches of the sequence that
+it joins, so the disk holds as much as there are vectors, however many blocks meet.
 """
 
 from __future__ import annotations
@@ -24,14 +27,21 @@ from stratum.llm.shipping import ship_code
 #: Least cosine of a link.
 COSINE = 0.95
 #: Leading dimensions of the grid, vectors that they are fitted on, vectors in a block,
-#: and those in the smallest part of a block.
-DIMENSIONS, SAMPLE, BLOCK, PART = 4, 4096, 1024, 128
+#: in a piece of it that is compared at once, and in the smallest part of a piece.
+DIMENSIONS, SAMPLE, BLOCK, PIECE, PART = 4, 4096, 8192, 1024, 256
+#: Stretches that the sequence is cut into, unless they would be shorter than a block or
+#: longer than a task should hold.
+STRETCHES, LONGEST = 100, 100_000
+
+
+def _rows(column: pa.Array) -> np.ndarray:
+    """An array column whose rows are equally long, as a table."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _units(column: pa.Array) -> np.ndarray:
-    """The unit vectors of an array column whose rows are equally long, in double precision."""
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    rows = flat.reshape(len(column), -1)
+def _units(rows: np.ndarray) -> np.ndarray:
+    """The rows as unit vectors, in double precision."""
+    rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
@@ -56,21 +66,34 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, rows in _by_length(batch.column("embedding")):
             for start in range(0, len(rows), BLOCK):
                 own = batch.take(pa.array(rows[start:start + BLOCK]))
-                units = _units(own.column("embedding"))
-                places = np.array(own.column("place").to_pylist())
+                places = _rows(own.column("place"))
                 yield pa.RecordBatch.from_pylist([{
                     "block": counter, "length": length, "low": places.min(axis=0),
                     "high": places.max(axis=0), "places": places.tobytes(),
                     "ids": own.column("vec_id").to_numpy().tobytes(),
                     "copies": own.column("copies").to_numpy().tobytes(),
-                    "units": units.tobytes()}], _BLOCK)
+                    "vectors": _rows(own.column("embedding")).tobytes()}], _BLOCK)
                 counter += 1
 
 
 _BLOCK = pa.schema([("block", pa.int64()), ("length", pa.int32()),
                     ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64())),
                     ("places", pa.binary()), ("ids", pa.binary()), ("copies", pa.binary()),
-                    ("units", pa.binary())])
+                    ("vectors", pa.binary())])
+
+
+def _linked(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
+    """Which unit vectors have at least this cosine.
+
+    Single precision, with its greatest error allowed for, finds the few pairs whose
+    cosine is then taken in double precision."""
+    slack = 1e-6 + 2e-7 * a.shape[1]
+    linked = a.astype(np.float32) @ b.astype(np.float32).T >= cosine - slack
+    rows, columns = np.nonzero(linked)
+    if 16 * len(rows) > linked.size:
+        return a @ b.T >= cosine
+    linked[rows, columns] = np.einsum("ij,ij->i", a[rows], b[columns]) >= cosine
+    return linked
 
 
 def near_pairs(a: np.ndarray, b: np.ndarray, place_a: np.ndarray, place_b: np.ndarray,
@@ -90,7 +113,7 @@ def near_pairs(a: np.ndarray, b: np.ndarray, place_a: np.ndarray, place_b: np.nd
         if apart @ apart > reach:
             continue
         if max(j - i, m - k) <= PART:
-            linked[i:j, k:m] = a[i:j] @ b[k:m].T >= cosine
+            linked[i:j, k:m] = _linked(a[i:j], b[k:m], cosine)
         elif j - i >= m - k:
             half = (i + j) // 2
             pending += [(i, half, k, m), (half, j, k, m)]
@@ -113,36 +136,61 @@ def _smallest_reached(linked: np.ndarray, ids: np.ndarray, others: np.ndarray
             return left, right
 
 
-def _joiner(cosine: float):
+def _joiner(cosine: float, number: str):
+    def side(row: dict, suffix: str) -> list[tuple[np.ndarray, ...]]:
+        """The ids, copies, unit vectors and places of a block, cut into pieces."""
+        ids, copies = (np.frombuffer(row[c + suffix], np.int64) for c in ("ids", "copies"))
+        units = _units(np.frombuffer(row["vectors" + suffix], number).reshape(len(ids), -1))
+        places = np.frombuffer(row["places" + suffix]).reshape(len(ids), -1)
+        return [tuple(x[k:k + PIECE] for x in (ids, copies, units, places))
+                for k in range(0, len(ids), PIECE)]
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
-                ids, more = (np.frombuffer(row[c], np.int64) for c in ("ids", "ids_b"))
-                copies, more_copies = (np.frombuffer(row[c], np.int64)
-                                       for c in ("copies", "copies_b"))
-                units, places = ([np.frombuffer(row[c]).reshape(n, -1) for c, n in (
-                    (name, len(ids)), (f"{name}_b", len(more)))] for name in ("units", "places"))
-                linked = near_pairs(*units, *places, cosine)
-                same = row["block"] == row["block_b"]
-                if same:
-                    np.fill_diagonal(linked, False)
-                if not linked.any():
-                    continue
-                roots, more_roots = _smallest_reached(linked, ids, more)
-                if same:
-                    roots = more_roots = np.minimum(roots, more_roots)
-                found = [(ids, linked @ more_copies.astype(np.float64), roots)]
-                if not same:
-                    found.append((more, copies.astype(np.float64) @ linked, more_roots))
-                for names, counts, root in found:
-                    own = counts > 0
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names[own]), pa.array(counts[own].astype(np.int64)),
-                         pa.array(root[own])], ["vec_id", "links", "root"])
+                first, second = side(row, ""), side(row, "_b")
+                one_block = row["block"] == row["block_b"]
+                for i, (ids, copies, units, places) in enumerate(first):
+                    for j, (more, more_copies, more_units, more_places) in enumerate(second):
+                        if one_block and j < i:
+                            continue
+                        linked = near_pairs(units, more_units, places, more_places, cosine)
+                        same = one_block and i == j
+                        if same:
+                            np.fill_diagonal(linked, False)
+                        if not linked.any():
+                            continue
+                        roots, more_roots = _smallest_reached(linked, ids, more)
+                        if same:
+                            roots = more_roots = np.minimum(roots, more_roots)
+                        found = [(ids, linked @ more_copies.astype(np.float64), roots)]
+                        if not same:
+                            found.append((more, copies.astype(np.float64) @ linked, more_roots))
+                        for names, counts, root in found:
+                            own = counts > 0
+                            yield pa.RecordBatch.from_arrays(
+                                [pa.array(names[own]), pa.array(counts[own].astype(np.int64)),
+                                 pa.array(root[own])], ["vec_id", "links", "root"])
     return join
 
 
+def near_blocks(blocks: DataFrame, width: float) -> DataFrame:
+    """Every two blocks, and each with itself, whose boxes are at most ``width`` apart.
+
+    A join by keys would shuffle a copy of a block for each block that it meets.  Here
+    a task reads the stored blocks of two partitions."""
+    gaps = F.zip_with(F.zip_with("low", "high_b", lambda x, y: x - y),
+                      F.zip_with("low_b", "high", lambda x, y: x - y),
+                      lambda x, y: F.greatest(x, y, F.lit(0.0)))
+    apart = F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x * x)
+    others = blocks.select(*(F.col(c).alias(f"{c}_b") for c in blocks.columns))
+    near = ((F.col("length") == F.col("length_b")) & (F.col("block") <= F.col("block_b"))
+            & (apart <= width ** 2 + 1e-9))
+    return blocks.join(others.hint("shuffle_replicate_nl"), near).drop(
+        "length", "low", "high", "length_b", "low_b", "high_b")
+
+
 def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
@@ -161,11 +209,11 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         F.abs(x.cast("double")) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = vectors.where(F.coalesce(sound, F.lit(False)))
     merged = usable.groupBy("embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
-    sample = (merged.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    sample = (usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
               .select("embedding").toArrow().column("embedding").combine_chunks())
     width = math.sqrt(2 - 2 * cosine)
-    axes = {length: principal_axes(_units(sample.take(pa.array(rows))), DIMENSIONS)
+    axes = {length: principal_axes(_units(_rows(sample.take(pa.array(rows)))), DIMENSIONS)
             for length, rows in _by_length(sample)}
 
     @F.arrow_udf("array<double>")
@@ -173,39 +221,32 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         places = np.zeros((len(column), DIMENSIONS))
         for length, rows in _by_length(column):
             basis = axes.get(length, np.eye(length)[:, :DIMENSIONS])
-            places[rows, :basis.shape[1]] = _units(column.take(pa.array(rows))) @ basis
+            places[rows, :basis.shape[1]] = _units(_rows(column.take(pa.array(rows)))) @ basis
         return pa.array(list(places), pa.list_(pa.float64()))
 
     cells = [F.floor(F.col("place")[k] / width) for k in range(DIMENSIONS)]
     order = [F.size("embedding"), *cells]
-    parts = max(1, -(-merged.count() // (8 * BLOCK)))
-    placed = merged.withColumn("place", project("embedding")).checkpoint()
-    blocks = (placed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    count = vectors.count()
+    parts = max(1, -(-count // min(max(BLOCK, count // STRETCHES), LONGEST)))
+    blocks = (merged.withColumn("place", project("embedding"))
+              .repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .coalesce(parts).mapInArrow(_blocks, (
                   "block long, length int, low array<double>, high array<double>, places binary, "
-                  "ids binary, copies binary, units binary")).checkpoint())
-    boxes = blocks.select("block", "length", "low", "high")
-    first, last = F.floor(F.col("low")[0] / width), F.floor(F.col("high")[0] / width)
-    own = boxes.withColumn("cell", F.explode(F.sequence(first, last)))
-    near = boxes.withColumn("cell", F.explode(F.sequence(first - 1, last + 1))).select(
-        "length", "cell", *(F.col(c).alias(f"{c}_b") for c in ("block", "low", "high")))
-    gaps = F.zip_with(F.zip_with("low", "high_b", lambda x, y: x - y),
-                      F.zip_with("low_b", "high", lambda x, y: x - y),
-                      lambda x, y: F.greatest(x, y, F.lit(0.0)))
-    apart = F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x * x)
-    pairs = (own.join(near, ["length", "cell"])
-             .where((F.col("block") <= F.col("block_b")) & (apart <= width ** 2 + 1e-9))
-             .select("block", "block_b").distinct())
-    data = blocks.drop("length", "low", "high")
-    joined = (pairs.join(data, "block")
-              .join(data.select(*(F.col(c).alias(f"{c}_b") for c in data.columns)), "block_b"))
-    found = joined.mapInArrow(_joiner(cosine), "vec_id long, links long, root long").checkpoint()
+                  "ids binary, copies binary, vectors binary")).checkpoint())
+    joined = near_blocks(blocks, width)
+    number = "f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "f8"
+    found = joined.mapInArrow(_joiner(cosine, number), "vec_id long, links long, root long").checkpoint()
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = components(found.select("vec_id", "root")).toDF("vec_id", "component")
-    known = (merged.join(links, "vec_id", "left").join(groups, "vec_id", "left")
-             .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-                     .alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")))
+    # Copies find their result by two hashes, which are shorter than a vector.
+    key = ["key", "second_key"]
+    usable = usable.select("vec_id", F.xxhash64("embedding").alias("key"),
+                           F.xxhash64(F.lit(1), "embedding").alias("second_key"))
+    known = (usable.groupBy(*key).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+             .join(links, "vec_id", "left").join(groups, "vec_id", "left")
+             .select(*key, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "vec_id").alias("component_id")))
     alone = vectors.where(~F.coalesce(sound, F.lit(False))).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return (usable.join(known, "embedding").select("vec_id", "n_links", "component_id")
+    return (usable.join(known, key).select("vec_id", "n_links", "component_id")
             .union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id")))

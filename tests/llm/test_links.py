@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from stratum.llm.embedding_links import link_embeddings
+from stratum.llm.embedding_links import link_embeddings, near_blocks
 from stratum.llm.groups import components
 
 
@@ -40,3 +40,14 @@ def test_links_equal_all_pairs(spark):
     assert [(found[k].n_links, found[k].component_id) for k, _ in odd] == [
         (0, 3000), (0, 3001), (0, 3002), (0, 3003), (0, 3004), (1, 3005), (1, 3005), (0, 3007)]
     assert link_embeddings(table.where("vec_id < 0")).isEmpty()
+
+
+def test_blocks_meet_without_being_shuffled(spark, capsys):
+    boxes = [(k, 2, [float(k), 0.0], [k + 0.5, 0.0], bytes(8)) for k in range(6)] + [(6, 3, [0.0], [9.0], bytes(8))]
+    blocks = spark.createDataFrame(
+        boxes, "block long, length int, low array<double>, high array<double>, vectors binary").repartition(3).checkpoint()
+    found = near_blocks(blocks, 0.7)
+    assert {(r.block, r.block_b) for r in found.collect()} == {(k, k) for k in range(7)} | {
+        (k, k + 1) for k in range(5)}
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
