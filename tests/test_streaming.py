@@ -323,3 +323,17 @@ def test_large_buckets_are_written_by_several_tasks(spark):
     assert rows.count() == 401 and rows.where("student_id = 's1' and passed").count() == 1
     per_file = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
     assert len(per_file) >= 7 and max(per_file) <= 100
+
+
+def test_many_small_files_make_few_tasks(spark, tmp_path):
+    """640 files are read by a task for each core, not by one for every 32 files."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for k in range(640):
+        (landing / f"{k}.json").write_text('{"student_id": "%d"}' % k)
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+    lake = Lake.for_run(spark)
+    assert ingest_stream(spark, str(landing), lake, str(tmp_path / "position")).input_rows == 640
+    assert len(lake.read(spark, RAW, "events").inputFiles()) <= 8
+    assert spark.conf.get(key) == before
