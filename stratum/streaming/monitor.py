@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratum.streaming.ingest import drain, read_landing
+from stratum.streaming.ingest import drain, read_landing, small_file_settings
 from stratum.streaming.stateful import foreach_batch, write_batch_partition
 
 log = logging.getLogger(__name__)
@@ -67,8 +67,9 @@ def drain_monitored(spark: SparkSession, landing: str, events_path: str, figures
         return batch_report(spark, figures_path).agg(F.sum("input_rows")).first()[0] or 0
 
     before = total()
-    drain(monitored_ingest(spark, landing, events_path, figures_path, checkpoint,
-                           max_files_per_trigger=max_files_per_trigger))
+    with small_file_settings(spark, landing):
+        drain(monitored_ingest(spark, landing, events_path, figures_path, checkpoint,
+                               max_files_per_trigger=max_files_per_trigger))
     rows = total() - before
     log.info("this run took in %d rows", rows)
     return rows
