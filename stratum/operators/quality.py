@@ -51,8 +51,15 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
 def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
     """Fully repeated rows: rows, distinct_rows (NULL equal to NULL, NaN equal
     to NaN), surplus and repeated_groups.  Partial aggregation collapses
-    repeats before the shuffle."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    repeats before the shuffle.
+
+    Rows are told apart by 128 bits of hashes, so a task's memory depends on the
+    number of rows and not on their length."""
+    # A hash passes over NULLs, so where they stand is hashed as well.
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    values = [*columns, *(c.isNull() for c in columns)]
+    groups = df.groupBy(F.xxhash64(*values).alias("key"), F.xxhash64(F.lit(1), *values).alias("second_key")) \
+        .agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -296,3 +296,12 @@ def test_rates_hold_for_weights_of_any_size(spark):
     for found in (parts, metrics.rollup_parts(parts, ["k"])):
         rates = {r.k: r.weighted_rate for r in metrics.rates_from_parts(found, ["k"]).collect()}
         assert rates == {"huge": 25.0, "tiny": 50.0, "mixed": 25.0, "none": None, "zero": None}
+
+
+def test_duplicate_rows_are_found_by_short_keys(spark, capsys):
+    nan = float("nan")
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("ab", "c", nan), ("a", "bc", nan), ("ab", "c", nan)]
+    found = quality.duplicate_rows(spark.createDataFrame(rows, "x string, y string, z double"), "t")
+    assert [tuple(r) for r in found.collect()] == [("t", 6, 4, 2, 2)]
+    found.explain()
+    assert "hashpartitioning(x" not in capsys.readouterr().out
