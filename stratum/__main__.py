@@ -16,6 +16,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from stratum.plans import jobs
 from stratum.session import build_session
 
@@ -74,5 +76,15 @@ def main(argv=None) -> int:
     return 0
 
 
+def _run() -> int:
+    """The command in a process of its own, which gives its cluster back before it ends."""
+    try:
+        return main()
+    finally:
+        session = SparkSession.getActiveSession()
+        if session is not None:
+            session.stop()
+
+
 if __name__ == "__main__":
-    sys.exit(main())
+    sys.exit(_run())

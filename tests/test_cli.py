@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 from stratum.__main__ import available_jobs, main
 from tests.conftest import data_dir
@@ -19,3 +23,16 @@ def test_job_writes_parquet(spark):
                  "--lake", "cli"]) == 0
     rows = spark.read.parquet(out).collect()
     assert sorted(r.yr for r in rows) == [2022, 2023, 2024, 2025]
+
+
+def test_a_command_gives_its_cluster_back(tmp_path):
+    """Otherwise the cluster starts new executors for it over and over while the process ends."""
+    environment = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")}
+    environment["PYTHONPATH"] = str(Path(__file__).resolve().parents[1])
+    ended = subprocess.run(
+        [sys.executable, "-m", "stratum", "--master", "local-cluster[1,1,1024]",
+         "--checkpoint-dir", str(tmp_path / "shared"), "--conf", "spark.driver.host=127.0.0.1",
+         "job", "national_pass_rate", "--data", data_dir("sf0.001")],
+        env=environment, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert ended.returncode == 0 and "2025" in ended.stdout
+    assert "Failed to launch executor" not in ended.stderr
