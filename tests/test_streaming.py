@@ -337,3 +337,23 @@ def test_many_small_files_make_few_tasks(spark, tmp_path):
     assert ingest_stream(spark, str(landing), lake, str(tmp_path / "position")).input_rows == 640
     assert len(lake.read(spark, RAW, "events").inputFiles()) <= 8
     assert spark.conf.get(key) == before
+
+
+def test_files_read_whole_give_the_same_rows_as_line_by_line(spark, capsys):
+    """All kinds of line ends, a byte order mark, an empty file and bytes that are no text."""
+    root, landing, lake = fresh(spark)
+    for k, body in enumerate([f"\ufeff{event('a')}\r\n{event('b')}\r{event('c')}\n\n", "", event("d"),
+                              f"{event('e')}\n   \n{{broken"]):
+        with open(f"{landing}/{k}.json", "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    with open(f"{landing}/bytes.json", "wb") as fh:
+        fh.write(b"\xff\xfe\n")  # made up: not valid UTF-8
+    rows = []
+    for by_line in (False, True):
+        run = ingest_stream(spark, landing, lake, f"{root}/{by_line}", f"events_{by_line}".lower(),
+                            by_line=by_line)
+        assert run.input_rows == 7
+        run.query.explain()
+        assert ("FileScan text" in capsys.readouterr().out) == by_line
+        rows.append(sorted(map(str, lake.read(spark, RAW, f"events_{by_line}".lower()).collect())))
+    assert rows[0] == rows[1]
