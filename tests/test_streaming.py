@@ -357,3 +357,30 @@ def test_files_read_whole_give_the_same_rows_as_line_by_line(spark, capsys):
         assert ("FileScan text" in capsys.readouterr().out) == by_line
         rows.append(sorted(map(str, lake.read(spark, RAW, f"events_{by_line}".lower()).collect())))
     assert rows[0] == rows[1]
+
+
+def test_small_batches_do_not_rewrite_the_students_table(spark):
+    root, landing, _ = fresh(spark)
+    path = f"{root}/students"
+    table = stateful.CleanStudentsTable(spark, path, buckets=1, fold_after=2)
+    table.build(spark.createDataFrame(
+        [("s1", "c1", "k", 2025, "m", "700", 1.0), (None, "c1", "k", 2025, "m", "700", 1.0)],
+        "student_id string, city_id string, school_id string, yr int, network string, "
+        "score string, weight double"))
+
+    def merge(step: str, student: str | None, weight: float) -> list:
+        arrived = spark.createDataFrame([(student, "c2", 2025, "m", 800.0, weight, "t")],
+                                        stateful.EVENT_SCHEMA)
+        return [[(r.student_id, r.weight) for r in rows.collect()] for rows in table.merge(arrived, step)]
+
+    def files() -> set:
+        return {f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    built = files()
+    assert merge("one", "s1", 2.0) == [[("s1", 1.0)], [("s1", 2.0)]]
+    assert merge("two", "s1", 1.5) == [[("s1", 2.0)], [("s1", 2.0)]]  # the earlier arrival still counts
+    assert files() == built
+    for _ in range(2):  # the third batch first folds the two before it; it may be replayed
+        assert merge("three", None, 3.0) == [[(None, 1.0)], [(None, 3.0)]]
+        assert not files() & built and len(stateful.complete_parts(spark, table.beside)) == 1
+    assert {r.student_id: r.weight for r in table.read().collect()} == {"s1": 2.0, None: 3.0}
