@@ -77,7 +77,9 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType = EVENT_SC
     if archive:
         options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
     if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+        # What was listed is kept until a batch takes it, so the folder is not listed for every batch.
+        options |= {"maxFilesPerTrigger": str(max_files_per_trigger),
+                    "maxCachedFiles": str(2 ** 31 - 1)}
     if decoder == "reader":
         return (spark.readStream.options(**options).schema(schema)
                 .option("mode", "PERMISSIVE").json(path))
@@ -223,6 +225,11 @@ class ProgressLog(StreamingQueryListener):
         return sum(dict(self.batches.get(str(query.id), [])).values())
 
 
+#: The driver plans a batch file by file, and a restarted stream plans its last batch once more
+#: even if that was finished.  So more files make more batches, not larger ones.
+FILES_PER_BATCH = 50_000
+
+
 @dataclass
 class IngestRun:
     """Outcome of one drain of the landing folder."""
@@ -235,7 +242,8 @@ class IngestRun:
 
 def ingest_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
                   table: str = "events", schema: T.StructType = EVENT_SCHEMA,
-                  every: str | None = None, by_line: bool = False) -> IngestRun:
+                  every: str | None = None, by_line: bool = False,
+                  max_files_per_trigger: int = FILES_PER_BATCH) -> IngestRun:
     """Drain the landing folder into the raw events table and report the
     rows processed and the rows the table holds afterwards (``None`` when it
     does not exist).  Each line taken in is one row, so the rows processed are
@@ -246,8 +254,8 @@ def ingest_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str
     lake.attach(spark, RAW, table)
     before = lake.row_count(spark, RAW, table) or 0
     with small_file_settings(spark, landing):
-        query = drain(append_stream(read_landing(spark, landing, schema, by_line=by_line), full,
-                                    checkpoint, every, path=lake.location(RAW, table)))
+        events = read_landing(spark, landing, schema, max_files_per_trigger, by_line=by_line)
+        query = drain(append_stream(events, full, checkpoint, every, path=lake.location(RAW, table)))
     rows = lake.row_count(spark, RAW, table)
     run = IngestRun(query, (rows or 0) - before, full, rows)
     if run.table_rows is None:

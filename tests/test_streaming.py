@@ -384,3 +384,15 @@ def test_small_batches_do_not_rewrite_the_students_table(spark):
         assert merge("three", None, 3.0) == [[(None, 1.0)], [(None, 3.0)]]
         assert not files() & built and len(stateful.complete_parts(spark, table.beside)) == 1
     assert {r.student_id: r.weight for r in table.read().collect()} == {"s1": 2.0, None: 3.0}
+
+
+def test_a_drain_takes_many_files_in_bounded_batches(spark):
+    root, landing, lake = fresh(spark)
+    for i in range(5):
+        land(landing, f"f{i}.json", event(f"s{i}"))
+    run = ingest_stream(spark, landing, lake, f"{root}/ckpt", max_files_per_trigger=2)
+    assert [p.numInputRows for p in run.query.recentProgress if p.numInputRows] == [2, 2, 1]
+    again = ingest_stream(spark, landing, lake, f"{root}/ckpt", max_files_per_trigger=2)
+    assert (run.input_rows, again.input_rows) == (5, 0)
+    rows = lake.read(spark, RAW, "events").collect()
+    assert sorted(r.student_id for r in rows) == [f"s{i}" for i in range(5)]
